@@ -35,6 +35,12 @@ def flag_to_double(c: Column) -> Column:
     )
 
 
+def strict_flag(c: Column) -> Column:
+    """true / 1 → 1.0, false / 0 → 0.0, anything else null."""
+    s = F.lower(utrim(c.cast("string")))
+    return F.when(s.isin("true", "1"), F.lit(1.0)).when(s.isin("false", "0"), F.lit(0.0))
+
+
 def camel_to_snake(c: Column) -> Column:
     """camelCase to snake_case: split before a capital followed by lower case, then
     between a lower-case letter or digit and a capital, then lower-case all."""

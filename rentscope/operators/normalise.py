@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentscope import schemas as S
-from rentscope.functions.columns import flag_to_double
+from rentscope.functions.columns import flag_to_double, strict_flag
 from rentscope.functions.extract import DETAIL_DOC_TYPE, detail_document, struct_fields
 from rentscope.operators.dedup import latest_per_key
 
@@ -155,8 +155,8 @@ def seller_rows(docs: DataFrame) -> DataFrame:
         s["name"].alias("name"),
         s["websiteUrl"].alias("website_url"),
         s["office"].getField("name").alias("agency"),
-        flag_to_double(s["hideContactForm"]).alias("hide_contact_form"),
-        flag_to_double(s["realtorsProhibited"]).alias("realtors_prohibited"),
+        strict_flag(s["hideContactForm"]).alias("hide_contact_form"),
+        strict_flag(s["realtorsProhibited"]).alias("realtors_prohibited"),
         "fetched_at",
         "event_id",
         F.lit(0).alias("neg_pos"),

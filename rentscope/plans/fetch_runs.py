@@ -163,9 +163,12 @@ def stale_registry_urls(spark: SparkSession, base: str, k: int = 7) -> DataFrame
 def crawl_coverage(spark: SparkSession, base: str) -> DataFrame:
     """Per run: registered detail urls by its end, and the share fetched with 200.
 
-    Each url is placed once, at the position of the first run cutoff at or after
-    its registration (cutoffs of all runs are one small sorted array, a scalar
-    subquery); a running sum over the few cutoff positions gives the counts.
+    A run's cutoff is its finish time (start plus three hours while it runs).  Each
+    url is counted once, at the position of the first cutoff at or after its
+    registration: the sorted cutoffs of all runs form one small array, attached to
+    every url by a one-row broadcast join.  A running sum over the cutoff
+    positions (one row per run at most) then gives the registered counts, with no
+    pairing of urls and runs.
     """
     runs = crawl_runs(spark, base).select(
         "run_id",
@@ -174,20 +177,23 @@ def crawl_coverage(spark: SparkSession, base: str) -> DataFrame:
             F.col("finished_at"), F.col("started_at") + F.expr(f"INTERVAL {OPEN_RUN_HOURS} HOURS")
         ).alias("cutoff"),
     )
-    cutoffs = runs.select(F.array_sort(F.collect_set("cutoff")).alias("c")).scalar()
+    cutoffs = runs.select(
+        F.lit(1).alias("_k"), F.array_sort(F.collect_set("cutoff")).alias("cutoffs")
+    ).groupBy("_k").agg(F.first("cutoffs").alias("cutoffs"))
     first_reg = registry(spark, base).groupBy("url").agg(F.min("registered_at").alias("reg"))
-    # Position (1-based) of the first cutoff >= registration; beyond all cutoffs: none.
-    pos = F.size(F.filter(cutoffs, lambda c: c < F.col("reg"))) + 1
-    hist = first_reg.groupBy(pos.alias("pos")).agg(F.count("*").alias("n"))
-    runs_pos = runs.withColumn(
-        "pos", F.array_position(cutoffs, F.col("cutoff")).cast("int")
+    placed = first_reg.withColumn("_k", F.lit(1)).join(F.broadcast(cutoffs), "_k")
+    pos = F.size(F.filter(F.col("cutoffs"), lambda c: c < F.col("reg"))) + 1
+    hist = placed.groupBy(pos.alias("pos")).agg(F.count("*").alias("n"))
+    runs_pos = (
+        runs.withColumn("_k", F.lit(1))
+        .join(F.broadcast(cutoffs), "_k")
+        .select("run_id", "status", "cutoff", F.array_position("cutoffs", F.col("cutoff")).cast("int").alias("pos"))
     )
     w = Window.orderBy("pos").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    # One row per cutoff position (one per run at most): a small, bounded window.
-    # Positions without registrations still need a row to carry the running total.
-    all_pos = runs_pos.select("pos").distinct().join(hist, "pos", "full").fillna(0, ["n"])
-    cum_all = all_pos.select("pos", F.sum("n").over(w).alias("registered"))
-    registered = runs_pos.join(cum_all, "pos", "left")
+    positions = runs_pos.select("pos").distinct().join(hist, "pos", "full").fillna(0, ["n"])
+    # One row per cutoff position: the window is as small as the run table.
+    running = positions.select("pos", F.sum("n").over(w).alias("registered"))
+    registered = runs_pos.join(running, "pos", "left")
     ok = fetch_attempts(spark, base).filter(F.col("status") == 200).select("run_id", "url").distinct()
     fetched = (
         ok.join(first_reg, "url")
@@ -203,6 +209,5 @@ def crawl_coverage(spark: SparkSession, base: str) -> DataFrame:
         F.coalesce(F.col("fetched"), F.lit(0)).cast("bigint").alias("fetched"),
     )
     return out.withColumn(
-        "share",
-        F.when(F.col("registered") > 0, F.col("fetched") / F.col("registered")),
+        "share", F.when(F.col("registered") > 0, F.col("fetched") / F.col("registered"))
     )
