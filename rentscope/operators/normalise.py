@@ -301,3 +301,13 @@ def current_with_order(rows: DataFrame, spec: S.TableSpec) -> DataFrame:
     return latest.select(
         *[F.col(c).cast(t).alias(c) for c, t in spec.columns], "fetched_at", "event_id"
     )
+
+
+def current_rows(rows: DataFrame, spec: S.TableSpec) -> DataFrame:
+    """Current row per key with its order columns (fetched_at, event_id, neg_pos),
+    so rows of separate batches can be merged later by the same rule."""
+    keyed = rows
+    for k in spec.keys:
+        keyed = keyed.filter(F.col(k).isNotNull())
+    latest = latest_per_key(keyed, spec.keys, ORDER, values=spec.column_names + list(ORDER))
+    return latest.select(*[F.col(c).cast(t).alias(c) for c, t in spec.columns], *ORDER)
