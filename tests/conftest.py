@@ -47,7 +47,9 @@ def tmp_tables(tmp_path):
 
     def write(**tables):
         for name, rows in tables.items():
-            pd.DataFrame(rows).to_parquet(tmp_path / f"{name}.parquet", index=False)
+            pd.DataFrame(rows).to_parquet(
+                tmp_path / f"{name}.parquet", index=False, coerce_timestamps="us"
+            )
         return str(tmp_path)
 
     return write
