@@ -62,6 +62,22 @@ SEARCH_CARD_FIELDS = [
 ]
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread pages over all task slots before a Python page reader.
+
+    A scan gives one task per file split; a large log already has far more
+    splits than cores and is left as it is.  A log with fewer splits than the
+    session's parallelism (one big row group, say) is spread round-robin, so the
+    Python work runs on every core instead of one.  Streams are left as they are.
+    """
+    if df.isStreaming:
+        return df
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= slots:
+        return df
+    return df.repartition(slots)
+
+
 def _frame(rows, schema: T.StructType) -> pd.DataFrame:
     return pd.DataFrame.from_records(rows, columns=[f.name for f in schema.fields])
 
@@ -122,7 +138,7 @@ def layout_cards(
                     )
             yield pd.DataFrame.from_records(rows, columns=columns)
 
-    return df.select(*keep, content_col).mapInPandas(run, schema)
+    return spread(df.select(*keep, content_col)).mapInPandas(run, schema)
 
 
 def search_cards(df: DataFrame, keep: tuple[str, ...], html_col: str = "html") -> DataFrame:
@@ -140,7 +156,7 @@ def search_cards(df: DataFrame, keep: tuple[str, ...], html_col: str = "html") -
                     rows.append(key_vals + tuple(card[c] for c in card_cols))
             yield pd.DataFrame.from_records(rows, columns=columns)
 
-    return df.select(*keep, html_col).mapInPandas(run, schema)
+    return spread(df.select(*keep, html_col)).mapInPandas(run, schema)
 
 
 def struct_fields(c: Column, struct_type: T.StructType) -> list[Column]:

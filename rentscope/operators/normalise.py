@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from rentscope import schemas as S
 from rentscope.functions.columns import flag_to_double, strict_flag
-from rentscope.functions.extract import DETAIL_DOC_TYPE, detail_document, struct_fields
+from rentscope.functions.extract import DETAIL_DOC_TYPE, detail_document, spread, struct_fields
 from rentscope.operators.dedup import latest_per_key
 
 ORDER = ("fetched_at", "event_id", "neg_pos")
@@ -82,7 +82,7 @@ def read_detail_pages(pages: DataFrame) -> DataFrame:
     """Detail pages → (event_id, run_id, url, fetched_at, has_element, listing_json,
     hierarchy_json, error_image, content_null).  The page source is dropped here."""
     doc = detail_document(F.col("content"))
-    return pages.select(
+    return spread(pages).select(
         "event_id",
         "run_id",
         "url",

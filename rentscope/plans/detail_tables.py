@@ -13,14 +13,20 @@ from pyspark.sql import functions as F
 
 from rentscope import schemas as S
 from rentscope.operators import normalise as N
-from rentscope.operators.dedup import distinct_events
+from rentscope.operators.dedup import distinct_events, latest_per_key
 from rentscope.sources.tables import pages
 
 
 def detail_pages(spark: SparkSession, base: str, content_required: bool = True) -> DataFrame:
-    """Parsed detail pages, one row per event (repeated deliveries dropped)."""
+    """Parsed detail pages, one row per delivered page.
+
+    Repeated deliveries are exact copies, and every table keeps the latest row per
+    key, so copies cannot change a result; they are not dropped here, which keeps
+    the embedded documents out of a shuffle.  Callers that count events drop
+    copies on their own small rows.
+    """
     raw = pages(spark, base, "detail", content_required=content_required)
-    return distinct_events(N.read_detail_pages(raw))
+    return N.read_detail_pages(raw)
 
 
 def listing_documents(spark: SparkSession, base: str) -> DataFrame:
@@ -31,8 +37,6 @@ def listing_documents(spark: SparkSession, base: str) -> DataFrame:
 def latest_documents(spark: SparkSession, base: str) -> DataFrame:
     """Per listing id, the document of the latest event by (fetched_at, event_id)."""
     docs = listing_documents(spark, base)
-    from rentscope.operators.dedup import latest_per_key
-
     return latest_per_key(
         docs.select("doc_id", "event_id", "run_id", "fetched_at", "doc"),
         ["doc_id"],
@@ -86,8 +90,10 @@ def locations(spark: SparkSession, base: str) -> DataFrame:
 def detail_quarantine(spark: SparkSession, base: str) -> DataFrame:
     """Detail pages that cannot be normalised, with the first failing check."""
     parsed = N.with_listing(detail_pages(spark, base, content_required=False))
-    return parsed.select("event_id", "url", N.quarantine_reason().alias("reason")).filter(
-        F.col("reason").isNotNull()
+    return distinct_events(
+        parsed.select("event_id", "url", N.quarantine_reason().alias("reason")).filter(
+            F.col("reason").isNotNull()
+        )
     )
 
 

@@ -50,7 +50,8 @@ def drift_fields(spark: SparkSession, base: str) -> DataFrame:
         .select("column_name")
     )
     return (
-        fields.join(declared, "column_name", "left_anti")
+        fields.dropDuplicates(["event_id", "column_name"])
+        .join(declared, "column_name", "left_anti")
         .groupBy("column_name")
         .agg(F.count("*").alias("documents"), F.min("fetched_at").alias("first_seen"))
     )

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentscope.functions.columns import card_link, detail_url, page_no, remove_spaces, utc_week_label, utc_week_start, utrim
-from rentscope.functions.extract import SEARCH_PAGE_TYPE, search_cards, search_page, struct_fields
+from rentscope.functions.extract import SEARCH_PAGE_TYPE, search_cards, search_page, spread, struct_fields
 from rentscope.functions.pages import TOTAL_WORD
 from rentscope.operators.dedup import distinct_events, latest_per_key
 from rentscope.session import session_time_zone, use_last_win_maps
@@ -174,7 +174,7 @@ def _start_pages(spark: SparkSession, base: str) -> DataFrame:
     # start_urls is a fixed list of entry points: a handful of rows.
     p = p.join(F.broadcast(starts.distinct()), "url", "left_semi")
     info = search_page(F.col("html"))
-    p = p.select("event_id", "run_id", "url", "fetched_at", info.alias("_i"))
+    p = spread(p).select("event_id", "run_id", "url", "fetched_at", info.alias("_i"))
     p = p.select("*", *struct_fields(F.col("_i"), SEARCH_PAGE_TYPE)).drop("_i")
     total = remove_spaces(F.replace(F.col("total_text"), F.lit(TOTAL_WORD), F.lit("")))
     return distinct_events(p).withColumn("total", total.try_cast("bigint"))
@@ -216,7 +216,7 @@ def search_page_validity(spark: SparkSession, base: str) -> DataFrame:
     """Search pages with their card count; pages without cards are not valid."""
     p = search_pages(spark, base, rentals_only=False)
     n = search_page(F.col("html")).getField("cards")
-    out = distinct_events(p.select("event_id", "run_id", "url", n.alias("cards")))
+    out = distinct_events(spread(p).select("event_id", "run_id", "url", n.alias("cards")))
     return out.withColumn("valid", F.col("cards") > 0)
 
 
