@@ -78,6 +78,17 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(slots)
 
 
+def _once(udf):
+    """Evaluate a page reader exactly once per row.
+
+    Page readers are pure, but to Catalyst a deterministic UDF is a free
+    expression: a filter on its output is pushed below the exchange that spreads
+    pages over the cores and the reader then runs twice, once in the scan task and
+    once after the spread.  Marked nondeterministic, it stays where it is written.
+    """
+    return udf.asNondeterministic()
+
+
 def _frame(rows, schema: T.StructType) -> pd.DataFrame:
     return pd.DataFrame.from_records(rows, columns=[f.name for f in schema.fields])
 
@@ -87,21 +98,32 @@ def detail_document(content: pd.Series) -> pd.DataFrame:
     return _frame([P.detail_document(c) for c in content], DETAIL_DOC_TYPE)
 
 
+detail_document = _once(detail_document)
+
+
 @F.pandas_udf(DETAIL_STATE_TYPE)
 def detail_state(content: pd.Series) -> pd.DataFrame:
     return _frame([P.detail_state(c) for c in content], DETAIL_STATE_TYPE)
 
 
+detail_state = _once(detail_state)
+
+
 @F.pandas_udf(SEARCH_PAGE_TYPE)
 def search_page(source: pd.Series) -> pd.DataFrame:
     return _frame([P.search_page(c) for c in source], SEARCH_PAGE_TYPE)
 
 
+search_page = _once(search_page)
+
+
 @F.pandas_udf(T.ArrayType(T.StringType()))
 def page_link_hrefs(content: pd.Series) -> pd.Series:
     return pd.Series([P.page_links(c) for c in content])
 
 
+page_link_hrefs = _once(page_link_hrefs)
+
 def _carry(df: DataFrame, keep: list[str]) -> list[T.StructField]:
     by_name = {f.name: f for f in df.schema.fields}
     return [by_name[k] for k in keep]

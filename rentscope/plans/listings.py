@@ -133,17 +133,27 @@ def current_locations(spark: SparkSession, base: str) -> DataFrame:
 
 
 def location_ancestors(spark: SparkSession, base: str) -> DataFrame:
-    """Every location with itself (depth 0) and each ancestor up its parent chain.
+    """Every location with itself (depth 0) and each ancestor up its parent chain."""
+    return ancestors_of(checkpointed_locations(spark, base))
+
+
+def checkpointed_locations(spark: SparkSession, base: str) -> DataFrame:
+    """The current location table, written once to the checkpoint folder so the
+    ancestor walk and its callers read it instead of parsing the pages again."""
+    state_root(spark)
+    return current_locations(spark, base).select(
+        "id", F.col("parent_id").cast("bigint").alias("parent_id"), "type", "name"
+    ).checkpoint()
+
+
+def ancestors_of(locs: DataFrame) -> DataFrame:
+    """Walk the parent pointers of a location table (id, parent_id, type).
 
     The walk is an iterative self-join on the parent pointer, one level per step,
     ending when no chain can grow.  A chain stops at a null parent, a parent with
-    no location row, or a location it already passed (a cycle).
+    no location row, or a location it already passed (a cycle).  The table should
+    be materialised (checkpointed) by the caller: every level joins it again.
     """
-    locs = current_locations(spark, base).select(
-        "id", F.col("parent_id").cast("bigint").alias("parent_id"), "type"
-    )
-    state_root(spark)
-    locs = locs.checkpoint()
     parents = locs.select(
         F.col("id").alias("ancestor_id"),
         F.col("parent_id").alias("next_parent"),
@@ -209,10 +219,9 @@ def listings_per_area(spark: SparkSession, base: str) -> DataFrame:
     d = latest_documents(spark, base).filter(F.col("doc.type") == RENT).select(
         "doc_id", F.col("doc.locationId").alias("loc"), first_huf_amount().alias("amount")
     )
-    anc = location_ancestors(spark, base).filter(F.col("ancestor_type").isin(*AREA_LEVELS))
-    names = current_locations(spark, base).select(
-        F.col("id").alias("location_id"), F.col("type"), F.col("name")
-    )
+    locs = checkpointed_locations(spark, base)
+    anc = ancestors_of(locs).filter(F.col("ancestor_type").isin(*AREA_LEVELS))
+    names = locs.select(F.col("id").alias("location_id"), F.col("type"), F.col("name"))
     j = d.join(anc.select(F.col("id").alias("loc"), F.col("ancestor_id").alias("location_id")), "loc")
     counts = j.groupBy("location_id").agg(F.count("*").alias("listings"))
     med = exact_lower_median(j, "location_id", "amount").withColumnRenamed("median", "median_rent")
