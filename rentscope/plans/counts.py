@@ -33,21 +33,28 @@ def count_quarantine(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def page_plan(spark: SparkSession, base: str) -> DataFrame:
-    """Result pages 1 .. ceil(found / 20) per query, from the latest usable answer."""
+def planned_pages(spark: SparkSession, base: str) -> DataFrame:
+    """Result pages 1 .. ceil(found / 20) per query with the time of the answer
+    that decided them (the latest usable one per query)."""
     a = count_answers(spark, base).filter(F.col("found").isNotNull())
-    latest = latest_per_key(a, ["query"], ("fetched_at", "event_id"), values=["found"])
+    latest = latest_per_key(a, ["query"], ("fetched_at", "event_id"), values=["found", "fetched_at"])
     last = F.ceil(F.col("found") / CARDS_PER_PAGE).cast("int")
     seq = F.when(last >= 1, F.sequence(F.lit(1), last)).otherwise(F.array().cast("array<int>"))
-    return latest.select("query", F.explode(seq).alias("page")).select(
+    return latest.select("query", "fetched_at", F.explode(seq).alias("page")).select(
         "query",
         "page",
         F.concat(
             F.lit(SITE_ROOT + "/lista/"), F.col("query"), F.lit("?page="), F.col("page").cast("string")
         ).alias("url"),
+        F.col("fetched_at").alias("answered_at"),
     )
 
 
+def page_plan(spark: SparkSession, base: str) -> DataFrame:
+    """Result pages 1 .. ceil(found / 20) per query, from the latest usable answer."""
+    return planned_pages(spark, base).drop("answered_at")
+
+
 def count_query_history(spark: SparkSession, base: str) -> DataFrame:
     """Hit count per query and run, next to the count of the query's previous run.
 

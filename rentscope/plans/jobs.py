@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from rentscope import schemas as S
 from rentscope.operators import normalise as N
-from rentscope.plans import detail_log, detail_tables, search, worklists
+from rentscope.operators.dedup import distinct_events
+from rentscope.plans import counts, detail_log, detail_tables, result_lists, search, worklists
 from rentscope.plans.result_lists import append_observations, record_result_lists
 from rentscope.sources import store
-from rentscope.sources.tables import pages
+from rentscope.sources.tables import URL_REGISTRY, pages, read_table
 
 
 def normalise_to_store(spark: SparkSession, base: str, out_root: str) -> dict[str, str]:
@@ -57,7 +58,7 @@ def append_detail_states(spark: SparkSession, base: str, out_root: str, n: int =
     states.write.mode("append").partitionBy("id_last_digit").option("mergeSchema", "true").parquet(
         f"{out_root}/detail_states"
     )
-    detail_log.bad_detail_urls(spark, base).write.mode("append").parquet(
+    detail_log.bad_detail_url_pages(spark, base).write.mode("append").parquet(
         f"{out_root}/quarantine/detail_urls"
     )
 
@@ -70,3 +71,102 @@ def update_registry(spark: SparkSession, base: str, registry_root: str, version:
 def report_run(spark: SparkSession, base: str, metrics_path: str, min_links: int = worklists.MIN_LINKS) -> None:
     """Append the run report to the metrics table; fail when the volume is short."""
     worklists.append_run_metrics(worklists.run_report(spark, base, min_links), metrics_path)
+
+
+# ------------------------------------------------------------ registrations
+
+
+def register_urls(known: DataFrame, found: DataFrame, handler: str) -> DataFrame:
+    """The registry with every url of ``found`` (url, seen_at) not yet known for
+    ``handler`` added, registered at its earliest sighting; known rows stay as they
+    are.  Registration times come from the data, so a rerun gives the same table."""
+    first_seen = found.groupBy("url").agg(F.min("seen_at").alias("registered_at"))
+    mine = known.filter(F.col("handler") == handler).select("url")
+    new = first_seen.join(mine, "url", "left_anti").select(
+        "url",
+        F.lit(handler).alias("handler"),
+        "registered_at",
+        F.lit(None).cast("bigint").alias("last_run_id"),
+    )
+    cols = ["url", "handler", "registered_at", "last_run_id"]
+    return known.select(*cols).unionByName(new)
+
+
+def _registry_base(spark: SparkSession, base: str, registry_root: str, version: int) -> DataFrame:
+    """The newest registry version below ``version``, else the crawler's own
+    registry table; rewriting a version therefore gives the same registry."""
+    current = store.read_version(spark, registry_root, below=version)
+    return current if current is not None else read_table(spark, base, URL_REGISTRY)
+
+
+def register_result_pages(spark: SparkSession, base: str, out_root: str, version: int) -> str:
+    """Register the planned result pages for the result-list handler, as a new
+    registry version; unusable count bodies go to ``quarantine/count_bodies``."""
+    planned = counts.planned_pages(spark, base).select("url", F.col("answered_at").alias("seen_at"))
+    registry_root = f"{out_root}/url_registry"
+    merged = register_urls(_registry_base(spark, base, registry_root, version), planned, "result_list")
+    path = store.write_version(merged, registry_root, version)
+    counts.count_quarantine(spark, base).write.mode("overwrite").parquet(
+        f"{out_root}/quarantine/count_bodies"
+    )
+    return path
+
+
+def register_detail_links(spark: SparkSession, base: str, out_root: str, version: int) -> str:
+    """Register the detail links of result-list pages for the detail handler, as a
+    new registry version; a link counts as seen when its page was fetched."""
+    links = result_lists.page_links(spark, base).select("event_id", "url")
+    events = pages(spark, base, "result_list", with_content=False).select("event_id", "fetched_at")
+    seen = links.join(distinct_events(events), "event_id").select(
+        "url", F.col("fetched_at").alias("seen_at")
+    )
+    registry_root = f"{out_root}/url_registry"
+    merged = register_urls(_registry_base(spark, base, registry_root, version), seen, "detail")
+    return store.write_version(merged, registry_root, version)
+
+
+# -------------------------------------------------------------- quarantines
+
+
+def quarantine_search_pages(spark: SparkSession, base: str, out_root: str) -> None:
+    """Write search pages without listing cards, with their source, to
+    ``quarantine/search_pages``, and start pages without a readable total to
+    ``quarantine/start_pages``.  Only rejected pages reach the dedup shuffle."""
+    rejected = search.rejected_search_pages(spark, base)
+    rejected.write.mode("overwrite").parquet(f"{out_root}/quarantine/search_pages")
+    search.start_page_quarantine(spark, base).write.mode("overwrite").parquet(
+        f"{out_root}/quarantine/start_pages"
+    )
+
+
+def quarantine_detail_urls(spark: SparkSession, base: str, out_root: str) -> None:
+    """Write detail-log events whose url has no integer id, with their content."""
+    detail_log.bad_detail_url_pages(spark, base).write.mode("overwrite").parquet(
+        f"{out_root}/quarantine/detail_urls"
+    )
+
+
+def write_unique_events(spark: SparkSession, base: str, out_path: str) -> None:
+    """Write one copy of each page event, partitioned by handler so readers of one
+    page kind scan only its folder.  Copies are combined map-side before the
+    shuffle, so a page delivered many times crosses the network once per task."""
+    raw = pages(spark, base)
+    distinct_events(raw).write.mode("overwrite").partitionBy("handler").parquet(out_path)
+
+
+# ------------------------------------------------------------------ sellers
+
+
+def write_seller_store(spark: SparkSession, base: str, store_root: str, version: int) -> str:
+    """Write the seller table merged with the incoming sellers as a table version.
+    The merge is a function of its inputs, so writing it again gives the same table."""
+    from rentscope.plans.listings import upsert_sellers
+
+    return store.write_version(upsert_sellers(spark, base), store_root, version)
+
+
+def check_drift(spark: SparkSession, base: str, strict: bool = True) -> list[str]:
+    """Names of undeclared document fields; in strict mode fail when there is any."""
+    from rentscope.plans.drift import check_schema_drift, drift_fields
+
+    return check_schema_drift(drift_fields(spark, base), strict)

@@ -212,6 +212,19 @@ def start_page_quarantine(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def rejected_search_pages(spark: SparkSession, base: str) -> DataFrame:
+    """Search pages without listing cards, with their saved content.
+
+    The card count is read in the same pass that keeps the content, and pages are
+    filtered before repeated deliveries are dropped, so only rejected pages reach
+    the shuffle.
+    """
+    p = pages(spark, base, "search")
+    n = search_page(search_source(F.col("content"))).getField("cards")
+    counted = spread(p).select("event_id", "run_id", "url", "fetched_at", "content", n.alias("cards"))
+    return distinct_events(counted.filter(F.col("cards") == 0))
+
+
 def search_page_validity(spark: SparkSession, base: str) -> DataFrame:
     """Search pages with their card count; pages without cards are not valid."""
     p = search_pages(spark, base, rentals_only=False)
