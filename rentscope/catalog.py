@@ -10,7 +10,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rentscope.plans import counts, detail_log, detail_tables, fetch_runs, listings
+from rentscope.plans import counts, detail_log, detail_tables, fetch_runs, integrity, listings
 from rentscope.plans import result_lists, search, worklists
 from rentscope.streaming import jobs
 
@@ -75,6 +75,7 @@ def queries() -> dict[str, Query]:
         "upsert_sellers": listings.upsert_sellers,
         "seller_updates": listings.seller_updates,
         "schema_drift": listings.schema_drift,
+        "fk_orphans": integrity.fk_orphans,
         "stream_dedup_events": jobs.stream_dedup_events,
         "stream_result_records": jobs.stream_result_records,
         "stream_retry_worklist": jobs.stream_retry_worklist,
