@@ -49,6 +49,7 @@ def queries() -> dict[str, Query]:
         "next_worklist": worklists.next_worklist,
         "url_registry_update": worklists.url_registry_update,
         "run_report": worklists.run_report,
+        "run_metrics_history": worklists.run_metrics_history,
         "recollection_loop": worklists.recollection_loop,
         "page_plan": counts.page_plan,
         "count_query_history": counts.count_query_history,

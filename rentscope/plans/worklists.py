@@ -3,7 +3,7 @@ and the run-after-run re-collection loop."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rentscope.functions.columns import card_link, detail_url
@@ -75,6 +75,54 @@ def run_report(spark: SparkSession, base: str, min_links: int = MIN_LINKS) -> Da
     )
 
 
+def run_metrics_history(spark: SparkSession, base: str, min_links: int = MIN_LINKS) -> DataFrame:
+    """The run metrics table rebuilt from the logs: one row per run, as that run's
+    report read it.
+
+    links: card links of the run's rental search pages, repeats counted.  retried:
+    the retry worklist of the latest finished run before it, over that run's
+    detail-log pages.  report_date: the run's start date.  Card counts and retry
+    flags are aggregated per run (and per listing) before any join, so a listing
+    that fills a tenth of the detail-log pages is combined map-side.
+    """
+    links = (
+        cards(search_pages(spark, base))
+        .groupBy("run_id")
+        .agg(F.count("*").alias("links"))
+    )
+    states = detail_log_states(spark, base, None).filter(F.col("id").isNotNull())
+    retried = (
+        states.groupBy("run_id", "id")
+        .agg(
+            F.bool_or("number_present").alias("present"),
+            F.bool_or("number_revealed").alias("revealed"),
+            F.bool_or("listing_gone").alias("gone"),
+        )
+        .filter(F.col("present") & ~F.col("revealed") & ~F.col("gone"))
+        .groupBy(F.col("run_id").alias("previous_run"))
+        .agg(F.count("*").alias("retried"))
+    )
+    # One row per crawl run (one run a day): the window over all runs stays small.
+    before = Window.orderBy("run_id").rowsBetween(Window.unboundedPreceding, -1)
+    runs = crawl_runs(spark, base).select(
+        "run_id",
+        F.to_date("started_at").alias("report_date"),
+        F.max(F.when(F.col("status") != "running", F.col("run_id"))).over(before).alias("previous_run"),
+    )
+    n_links = F.coalesce(F.col("links"), F.lit(0)).cast("bigint")
+    return (
+        runs.join(links, "run_id", "left")
+        .join(retried, "previous_run", "left")
+        .select(
+            "run_id",
+            "report_date",
+            n_links.alias("links"),
+            F.coalesce(F.col("retried"), F.lit(0)).cast("bigint").alias("retried"),
+            (n_links > min_links).alias("volume_ok"),
+        )
+    )
+
+
 def append_run_metrics(report: DataFrame, path: str) -> None:
     """Append the report row to the run metrics table, then fail a short run."""
     report.write.mode("append").parquet(path)
