@@ -8,8 +8,14 @@ from pyspark.sql import SparkSession
 
 # Settings for a session that runs these jobs.  AQE re-plans shuffles at run time
 # (coalesces small partitions, splits skewed ones); Arrow batches are kept small
-# because one saved page can be large.
+# because one saved page can be large.  Streaming jobs keep every key they have
+# seen (late rows count), so their state lives in RocksDB on local disk instead
+# of executor memory, and only changed state is written at each checkpoint.
 RECOMMENDED_CONF = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
