@@ -8,8 +8,11 @@ the library's page reader, so the two can check each other.
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
+_INCLUDE = re.compile(r"\{\{(\w+)\}\}")
+
 
 def names() -> list[str]:
     return sorted(
@@ -20,4 +23,7 @@ def names() -> list[str]:
 
 
 def load(name: str) -> str:
-    return resources.files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    """The SQL of ``name``; ``{{other}}`` inside it stands for the SQL of ``other``,
+    so a query stated as a projection of another does not repeat it."""
+    text = resources.files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    return _INCLUDE.sub(lambda m: load(m.group(1)), text)
