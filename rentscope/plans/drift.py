@@ -16,8 +16,9 @@ from rentscope.plans.detail_tables import listing_documents
 from rentscope.schemas import CHILD_DOCUMENT_FIELDS
 from rentscope.sources.tables import COLUMN_SPECS, read_table
 
-# Top-level document fields whose column name differs from their snake_case form.
-TOP_LEVEL_RENAMES = {"type": "offer_type", "seller_id": "seller_id__id", "location_id": "location_id__id"}
+# Document fields whose column name differs from their snake_case form, at the top
+# level and inside ``property`` alike (the property table reads both places).
+FIELD_RENAMES = {"type": "offer_type", "seller_id": "seller_id__id", "location_id": "location_id__id"}
 
 
 class SchemaDriftError(RuntimeError):
@@ -32,12 +33,14 @@ def drift_fields(spark: SparkSession, base: str) -> DataFrame:
     docs = listing_documents(spark, base).select("event_id", "fetched_at", "listing_json")
     top = F.from_json("listing_json", "map<string,string>")
     prop = F.from_json(top.getItem("property"), "map<string,string>")
-    rename = F.create_map(*[x for kv in TOP_LEVEL_RENAMES.items() for x in map(F.lit, kv)])
-    top_names = F.transform(
-        _non_null_keys(top), lambda k: F.coalesce(rename[camel_to_snake(k)], camel_to_snake(k))
-    )
+    rename = F.create_map(*[x for kv in FIELD_RENAMES.items() for x in map(F.lit, kv)])
+
+    def column_name(k):
+        return F.coalesce(rename[camel_to_snake(k)], camel_to_snake(k))
+
+    top_names = F.transform(_non_null_keys(top), column_name)
     prop_names = F.transform(
-        F.coalesce(_non_null_keys(prop), F.array().cast("array<string>")), camel_to_snake
+        F.coalesce(_non_null_keys(prop), F.array().cast("array<string>")), column_name
     )
     fields = docs.select(
         "event_id",
