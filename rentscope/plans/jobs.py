@@ -16,8 +16,9 @@ from rentscope.operators import normalise as N
 from rentscope.operators.dedup import distinct_events
 from rentscope.plans import counts, detail_log, detail_tables, result_lists, search, worklists
 from rentscope.plans.result_lists import append_observations, record_result_lists
+from rentscope.session import state_root
 from rentscope.sources import store
-from rentscope.sources.tables import URL_REGISTRY, pages, read_table
+from rentscope.sources.tables import URL_REGISTRY, crawl_runs, finished_runs, pages, read_table
 
 
 def normalise_to_store(spark: SparkSession, base: str, out_root: str) -> dict[str, str]:
@@ -170,3 +171,72 @@ def check_drift(spark: SparkSession, base: str, strict: bool = True) -> list[str
     from rentscope.plans.drift import check_schema_drift, drift_fields
 
     return check_schema_drift(drift_fields(spark, base), strict)
+
+
+# ------------------------------------------------------------- the daily run
+
+
+def run_collection(
+    spark: SparkSession,
+    base: str,
+    out_root: str,
+    version: int,
+    n: int = 1,
+    min_links: int = worklists.MIN_LINKS,
+) -> dict[str, str]:
+    """Everything a crawl run leaves for the next one, with each page read once.
+
+    The rental search pages of the last ``n`` finished runs and of the current run
+    are read into cards once, and the detail-log pages of the last ``n`` finished
+    runs into contact states once.  Both are small typed rows (no page source);
+    they are checkpointed to the session's checkpoint folder, and every output is
+    derived from them:
+
+    * ``search_results`` (appended by collection week) and ``quarantine/search_cards``;
+    * ``detail_states`` (appended by the id's last digit) and ``quarantine/detail_urls``;
+    * ``worklist/version=V``: retries and new card links;
+    * ``url_registry/version=V``: the registry after this run;
+    * ``run_metrics``: the run's report row, appended.
+
+    The registry builds on the newest version below ``version`` (else the
+    crawler's own table), so rerunning a version gives the same tables.  A run
+    short of ``min_links`` card links fails after everything is written, so the
+    metrics still record it.
+    """
+    state_root(spark)
+    runs = crawl_runs(spark, base)
+    current_id = runs.agg(F.max("run_id")).scalar()
+    current_start = runs.agg(F.max_by("started_at", "run_id")).scalar()
+    finished = finished_runs(spark, base, n)
+    # At most n + 1 run ids: the finished runs and the current one.
+    wanted = finished.unionByName(runs.agg(F.max("run_id").alias("run_id"))).distinct()
+
+    run_cards = search.cards(search.search_pages(spark, base, runs=wanted)).checkpoint()
+    states = detail_log.detail_log_states(spark, base, n).checkpoint()
+
+    rows, bad = search.search_rows(run_cards.join(F.broadcast(finished), "run_id", "left_semi"))
+    search.write_search_results(rows, f"{out_root}/search_results")
+    bad.write.mode("append").parquet(f"{out_root}/quarantine/search_cards")
+
+    detail_log.states_by_digit(states).write.mode("append").partitionBy("id_last_digit").option(
+        "mergeSchema", "true"
+    ).parquet(f"{out_root}/detail_states")
+    detail_log.bad_detail_url_pages(spark, base).write.mode("append").parquet(
+        f"{out_root}/quarantine/detail_urls"
+    )
+
+    links = search.card_links(run_cards.filter(F.col("run_id") == current_id))
+    retries = detail_log.retry_list(states)
+    registry_root = f"{out_root}/url_registry"
+    known = _registry_base(spark, base, registry_root, version)
+    written = {
+        "worklist": store.write_version(
+            worklists.worklist_from(links, retries, known), f"{out_root}/worklist", version
+        ),
+        "url_registry": store.write_version(
+            worklists.registry_after(known, links, retries, current_start), registry_root, version
+        ),
+    }
+    report = worklists.report_row(spark, current_id, links, retries, min_links)
+    worklists.append_run_metrics(report, f"{out_root}/run_metrics")
+    return written

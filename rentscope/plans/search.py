@@ -99,9 +99,14 @@ def merged_card_fields(c: DataFrame) -> DataFrame:
 
 def search_results(spark: SparkSession, base: str, n: int = 1) -> tuple[DataFrame, DataFrame]:
     """(search rows, quarantined cards) of rental search pages of the last ``n`` runs."""
-    use_last_win_maps(spark)
-    tz = session_time_zone(spark)
     c = cards(search_pages(spark, base, runs=finished_runs(spark, base, n)))
+    return search_rows(c)
+
+
+def search_rows(c: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(search rows, quarantined cards) from cards as ``cards`` returns them."""
+    use_last_win_maps(c.sparkSession)
+    tz = session_time_zone(c.sparkSession)
     bad = _bad_pair(F.col("attr_spans"))
     quarantine = c.filter(bad).withColumn("reason", F.lit("attribute_pair_arity"))
     good = merged_card_fields(c.filter(~bad))
@@ -274,5 +279,9 @@ def approx_weekly_listings(spark: SparkSession, base: str) -> DataFrame:
 
 def current_run_links(spark: SparkSession, base: str) -> DataFrame:
     """Card links of rental search pages of the current run (with repeats)."""
-    c = cards(search_pages(spark, base, current_run=True))
+    return card_links(cards(search_pages(spark, base, current_run=True)))
+
+
+def card_links(c: DataFrame) -> DataFrame:
+    """Detail url of every card (site root + href before '?'), repeats kept."""
     return c.select("event_id", "card_no", card_link(F.col("href")).alias("url"))

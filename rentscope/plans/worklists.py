@@ -3,7 +3,7 @@ and the run-after-run re-collection loop."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rentscope.functions.columns import card_link, detail_url
@@ -27,12 +27,16 @@ def _retry_urls(spark: SparkSession, base: str, n: int) -> DataFrame:
 
 def next_worklist(spark: SparkSession, base: str, n: int = 1) -> DataFrame:
     """Detail urls for the next visit: forced retries plus new card links."""
-    links = current_run_links(spark, base).filter(F.col("url").isNotNull()).select("url").distinct()
-    retries = _retry_urls(spark, base, n).distinct().withColumn("reason", F.lit("retry"))
-    known = registry(spark, base).select("url")
+    return worklist_from(current_run_links(spark, base), _retry_urls(spark, base, n), registry(spark, base))
+
+
+def worklist_from(links: DataFrame, retries: DataFrame, known: DataFrame) -> DataFrame:
+    """(url, reason): every retry url, and card links neither retried nor known."""
+    links = links.filter(F.col("url").isNotNull()).select("url").distinct()
+    retries = retries.select("url").distinct().withColumn("reason", F.lit("retry"))
     new = (
         links.join(retries.select("url"), "url", "left_anti")
-        .join(known, "url", "left_anti")
+        .join(known.select("url"), "url", "left_anti")
         .withColumn("reason", F.lit("new"))
     )
     return retries.unionByName(new)
@@ -40,10 +44,17 @@ def next_worklist(spark: SparkSession, base: str, n: int = 1) -> DataFrame:
 
 def url_registry_update(spark: SparkSession, base: str, n: int = 1) -> DataFrame:
     """The registry after registering new card links and resetting retries."""
-    reg = registry(spark, base)
-    retries = _retry_urls(spark, base, n).distinct()
-    links = current_run_links(spark, base).filter(F.col("url").isNotNull()).select("url").distinct()
     current = crawl_runs(spark, base).agg(F.max_by("started_at", "run_id")).scalar()
+    return registry_after(
+        registry(spark, base), current_run_links(spark, base), _retry_urls(spark, base, n), current
+    )
+
+
+def registry_after(reg: DataFrame, links: DataFrame, retries: DataFrame, registered_at: Column) -> DataFrame:
+    """Registry rows kept, retries with their last visit cleared, and card links or
+    retries not yet registered added as detail-log urls at ``registered_at``."""
+    retries = retries.select("url").distinct()
+    links = links.filter(F.col("url").isNotNull()).select("url").distinct()
     kept = reg.join(retries, "url", "left_anti")
     reset = reg.join(retries, "url", "left_semi").withColumn("last_run_id", F.lit(None).cast("bigint"))
     fresh = (
@@ -53,7 +64,7 @@ def url_registry_update(spark: SparkSession, base: str, n: int = 1) -> DataFrame
         .select(
             "url",
             F.lit(DETAIL_HANDLER).alias("handler"),
-            current.alias("registered_at"),
+            registered_at.alias("registered_at"),
             F.lit(None).cast("bigint").alias("last_run_id"),
         )
     )
@@ -63,15 +74,23 @@ def url_registry_update(spark: SparkSession, base: str, n: int = 1) -> DataFrame
 
 def run_report(spark: SparkSession, base: str, min_links: int = MIN_LINKS) -> DataFrame:
     """One row for the current run: card links, retries tried, volume check."""
-    links = current_run_links(spark, base).agg(F.count("*")).scalar()
-    retried = retry_worklist(spark, base, 1).agg(F.count("*")).scalar()
     run_id = crawl_runs(spark, base).agg(F.max("run_id")).scalar()
+    return report_row(spark, run_id, current_run_links(spark, base), retry_worklist(spark, base, 1), min_links)
+
+
+def report_row(
+    spark: SparkSession, run_id: Column, links: DataFrame, retries: DataFrame, min_links: int = MIN_LINKS
+) -> DataFrame:
+    """The run metrics row: counts of card links (repeats kept) and retries.
+    The counts are scalar subqueries of the same plan; nothing is collected."""
+    n_links = links.agg(F.count("*")).scalar()
+    retried = retries.agg(F.count("*")).scalar()
     return spark.range(1).select(
         run_id.alias("run_id"),
         F.current_date().alias("report_date"),
-        links.alias("links"),
+        n_links.alias("links"),
         retried.alias("retried"),
-        (links > min_links).alias("volume_ok"),
+        (n_links > min_links).alias("volume_ok"),
     )
 
 

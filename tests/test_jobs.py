@@ -125,3 +125,42 @@ def test_report_run_appends_then_fails_short_volume(spark, small, tmp_path):
     with pytest.raises(worklists.VolumeError):
         jobs.report_run(spark, small, path, min_links=report.links)
     assert spark.read.parquet(path).count() == 2
+
+
+def test_run_collection_equals_the_queries(spark, data_dir, tmp_path):
+    # The smallest set's last finished run has no search or detail-log pages.
+    small = str(data_dir / "sf0.01")
+    out = str(tmp_path / "run")
+    q = queries()
+    report = worklists.run_report(spark, small).first()
+    written = jobs.run_collection(spark, small, out, 1, min_links=report.links - 1)
+
+    search_cols = q["search_results_weekly"](spark, small).columns
+    got = spark.read.parquet(f"{out}/search_results").withColumn(
+        "collection_week", F.col("collection_week").cast("string")
+    )
+    assert _rows(got.select(*search_cols)) == _rows(q["search_results_weekly"](spark, small))
+
+    state_cols = [c for c in q["detail_states_by_digit"](spark, small).columns if c != "seller_links"]
+    got = spark.read.parquet(f"{out}/detail_states").withColumn(
+        "id_last_digit", F.col("id_last_digit").cast("string")
+    )
+    assert _rows(got.select(*state_cols)) == _rows(q["detail_states_by_digit"](spark, small).select(*state_cols))
+
+    assert _rows(spark.read.parquet(written["worklist"])) == _rows(q["next_worklist"](spark, small))
+    assert _rows(spark.read.parquet(written["url_registry"])) == _rows(q["url_registry_update"](spark, small))
+    metrics = spark.read.parquet(f"{out}/run_metrics").first()
+    assert (metrics.run_id, metrics.links, metrics.retried) == (report.run_id, report.links, report.retried)
+    assert metrics.volume_ok
+
+
+def test_run_collection_short_run_fails_after_writing(spark, data_dir, tmp_path):
+    small = str(data_dir / "sf0.01")
+    out = str(tmp_path / "run")
+    report = worklists.run_report(spark, small).first()
+    with pytest.raises(worklists.VolumeError):
+        jobs.run_collection(spark, small, out, 1, min_links=report.links)
+    assert store.latest_version(spark, f"{out}/worklist") == 1
+    assert store.latest_version(spark, f"{out}/url_registry") == 1
+    row = spark.read.parquet(f"{out}/run_metrics").first()
+    assert not row.volume_ok
