@@ -107,9 +107,13 @@ def search_rows(c: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(search rows, quarantined cards) from cards as ``cards`` returns them."""
     use_last_win_maps(c.sparkSession)
     tz = session_time_zone(c.sparkSession)
-    bad = _bad_pair(F.col("attr_spans"))
-    quarantine = c.filter(bad).withColumn("reason", F.lit("attribute_pair_arity"))
-    good = merged_card_fields(c.filter(~bad))
+    # A card's JSON attribute that does not parse as an object would null every
+    # merged field; such cards are set apart like cards with odd attribute pairs.
+    bad_json = F.col("card_json").isNotNull() & F.from_json("card_json", "map<string,string>").isNull()
+    reason = F.when(_bad_pair(F.col("attr_spans")), "attribute_pair_arity").when(bad_json, "card_json")
+    c = c.withColumn("reason", reason)
+    quarantine = c.filter(F.col("reason").isNotNull())
+    good = merged_card_fields(c.filter(F.col("reason").isNull()).drop("reason"))
     m = F.col("fields")
     cols = []
     for name, type_ in SEARCH_COLUMNS:

@@ -174,6 +174,16 @@ def test_search_results_merge_and_quarantine(spark, tmp_tables):
     assert [r.card_no for r in bad.collect()] == [3]
 
 
+def test_search_card_with_truncated_json_is_quarantined(spark, tmp_tables):
+    start = "https://flats.example/lista/kiado+lakas"
+    good = card("/201", {"id": 201, "rank": 1}, pairs=[("Szobák", "2")])
+    cut = card("/202", {"id": 202, "rank": 2}, pairs=[("Szobák", "3")]).replace("rank&quot;: 2}", "rank&quot;: ")
+    base = tmp_tables(page_log=[page(1, "search", 2, start, search_envelope(good + cut), 2)], crawl_runs=RUNS)
+    rows, bad = search.search_results(spark, base)
+    assert [(r.id, r.szobak) for r in rows.collect()] == [(201, "2")]
+    assert [(r.card_no, r.reason) for r in bad.collect()] == [(2, "card_json")]
+
+
 def test_start_pages_totals_and_follow_on(spark, tmp_tables):
     rows = search_table() + [
         {"url": u, "collection": c, "handler": h}
