@@ -155,7 +155,7 @@ def recollection_loop(spark: SparkSession, base: str) -> DataFrame:
 
     For every finished run r: the worklist is the retry list of r's detail-log
     pages plus the card links of r's rental search pages not registered before.
-    The next run (r + 1) is checked for visits to those urls: how many were
+    The next run in the run table is checked for visits to those urls: how many were
     fetched, how many now show the number or are gone (resolved), and how many
     still wait.  ``waiting`` reaching 0 means the loop has caught up.
     """
@@ -183,11 +183,16 @@ def recollection_loop(spark: SparkSession, base: str) -> DataFrame:
         .select("run_id", "url", F.lit("new").alias("reason"))
     )
     work = retry.unionByName(new).groupBy("run_id", "url").agg(F.min("reason").alias("reason"))
+    # Each run's successor in the run table (one row per run: a small window), so
+    # gaps in run ids do not break the pairing.
+    successor = crawl_runs(spark, base).select(
+        "run_id", F.lead("run_id").over(Window.orderBy("run_id")).alias("next_run")
+    )
     visits = per_run_id.select(
-        (F.col("run_id") - 1).alias("run_id"),
+        F.col("run_id").alias("next_run"),
         detail_url(F.col("id")).alias("url"),
         (F.col("revealed") | F.col("gone")).alias("resolved"),
-    )
+    ).join(successor, "next_run").select("run_id", "url", "resolved")
     j = work.join(visits, ["run_id", "url"], "left")
     return (
         j.groupBy("run_id")

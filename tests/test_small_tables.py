@@ -8,7 +8,7 @@ import json
 
 from pyspark.sql import functions as F
 
-from rentscope.plans import counts, detail_log, result_lists, search
+from rentscope.plans import counts, detail_log, result_lists, search, worklists
 
 NBSP = " "
 UTC = dt.timezone.utc
@@ -257,3 +257,23 @@ def test_latest_per_key_survives_a_hot_key(spark):
     got = {r.k: (r.t, r.v) for r in latest_per_key(df, ["k"], ("t",), values=["t", "v"]).collect()}
     assert got == {1: (2999, 2999 % 7), 2: (5, 1)}
     assert df.groupBy("k").agg(F.max("t")).count() == 2
+
+
+def test_recollection_loop_follows_the_next_run_across_a_gap(spark, tmp_tables):
+    u = "https://flats.example/"
+    start = u + "lista/kiado+lakas"
+    runs = [
+        {"run_id": 1, "started_at": ts(1, 1), "finished_at": ts(1, 5), "status": "done"},
+        {"run_id": 3, "started_at": ts(3, 1), "finished_at": None, "status": "running"},
+    ]
+    rows = [
+        page(1, "detail_log", 1, u + "10", phone_page("%number%"), 1),
+        page(2, "search", 1, start, search_envelope(card("/20?pos=1", {"id": 20, "rank": 1})), 1),
+        page(3, "detail_log", 3, u + "10", phone_page("+36 1 333 3333"), 3),
+    ]
+    registry = [{"url": u + "99", "handler": "detail_log", "registered_at": ts(1, 0), "last_run_id": None}]
+    base = tmp_tables(page_log=rows, crawl_runs=runs, url_registry=registry)
+    out = {r.run_id: r for r in worklists.recollection_loop(spark, base).collect()}
+    first = out[1]
+    assert (first.worklist, first.retries, first.new_links) == (2, 1, 1)
+    assert (first.fetched_next_run, first.resolved_next_run, first.waiting) == (1, 1, 1)
