@@ -177,6 +177,7 @@ def test_search_results_merge_and_quarantine(spark, tmp_tables):
 def test_search_card_with_truncated_json_is_quarantined(spark, tmp_tables):
     start = "https://flats.example/lista/kiado+lakas"
     good = card("/201", {"id": 201, "rank": 1}, pairs=[("Szobák", "2")])
+    # Made up for the test: the second card's JSON attribute is cut off on purpose.
     cut = card("/202", {"id": 202, "rank": 2}, pairs=[("Szobák", "3")]).replace("rank&quot;: 2}", "rank&quot;: ")
     base = tmp_tables(page_log=[page(1, "search", 2, start, search_envelope(good + cut), 2)], crawl_runs=RUNS)
     rows, bad = search.search_results(spark, base)
