@@ -88,13 +88,20 @@ def current_run_id(spark: SparkSession, base: str) -> Column:
 
 
 def in_runs(df: DataFrame, runs: DataFrame) -> DataFrame:
-    """Keep rows whose run_id is one of ``runs`` (a small, bounded run list)."""
-    return df.join(F.broadcast(runs.select("run_id")), "run_id", "left_semi")
+    """Keep rows whose run_id is one of ``runs``.
+
+    ``runs`` is a bounded run list (the last n runs, the current run), so its ids
+    are read first and applied as an ``IN`` filter: Catalyst pushes it into the
+    parquet scan, where a log partitioned or sorted by run_id is pruned at the
+    source, and the plan above the scan holds no join.
+    """
+    ids = sorted({r.run_id for r in runs.select("run_id").collect()})
+    return df.filter(F.col("run_id").isin(ids))
 
 
 def in_current_run(spark: SparkSession, base: str, df: DataFrame) -> DataFrame:
-    runs = crawl_runs(spark, base).agg(F.max("run_id").alias("run_id"))
-    return df.join(F.broadcast(runs), "run_id", "left_semi")
+    """Keep rows of the current run (the largest run id), pushed into the scan."""
+    return in_runs(df, crawl_runs(spark, base).agg(F.max("run_id").alias("run_id")))
 
 
 def search_source(content: Column) -> Column:
