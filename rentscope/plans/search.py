@@ -179,9 +179,10 @@ def search_rank_stats(spark: SparkSession, base: str) -> DataFrame:
 
 def _start_pages(spark: SparkSession, base: str) -> DataFrame:
     starts = read_table(spark, base, START_URLS).filter(F.col("handler") == "search").select("url")
-    p = search_pages(spark, base, rentals_only=False)
-    # start_urls is a fixed list of entry points: a handful of rows.
-    p = p.join(F.broadcast(starts.distinct()), "url", "left_semi")
+    # start_urls is a fixed list of crawl entry points (a handful of rows): read it
+    # first and push it into the page-log scan as an IN filter.
+    urls = sorted({r.url for r in starts.distinct().collect()})
+    p = search_pages(spark, base, rentals_only=False).filter(F.col("url").isin(urls))
     info = search_page(F.col("html"))
     p = spread(p).select("event_id", "run_id", "url", "fetched_at", info.alias("_i"))
     p = p.select("*", *struct_fields(F.col("_i"), SEARCH_PAGE_TYPE)).drop("_i")
