@@ -27,7 +27,15 @@ def flag_to_double(c: Column) -> Column:
 
     Other numeric text keeps its value, so measures share the same rule.
     """
-    s = F.lower(utrim(c.cast("string")))
+    return flag_text_to_double(flag_text(c))
+
+
+def flag_text(c: Column) -> Column:
+    """A flag or measure as trimmed lower-case text, the input of ``flag_text_to_double``."""
+    return F.lower(utrim(c.cast("string")))
+
+
+def flag_text_to_double(s: Column) -> Column:
     return (
         F.when(s == "true", F.lit(1.0))
         .when(s == "false", F.lit(0.0))

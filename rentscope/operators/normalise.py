@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentscope import schemas as S
-from rentscope.functions.columns import flag_to_double, strict_flag
+from rentscope.functions.columns import flag_text, flag_text_to_double, flag_to_double, strict_flag
 from rentscope.functions.extract import DETAIL_DOC_TYPE, detail_document, spread, struct_fields
 from rentscope.operators.dedup import latest_per_key
 
@@ -131,7 +131,10 @@ def _attr(name: str) -> Column:
 
 
 def property_rows(docs: DataFrame) -> DataFrame:
-    cols = []
+    # Numeric attributes are normalised to text in one projection and mapped to
+    # numbers in the next, so each text is computed once and the generated code
+    # of the 56-column row stays small.
+    texts, cols = [], []
     for name, type_ in S.REAL_ESTATE.columns:
         if name == "id":
             c = F.col("doc_id")
@@ -139,13 +142,15 @@ def property_rows(docs: DataFrame) -> DataFrame:
             f = _FK_FIELDS[name]
             c = F.coalesce(F.col(f"doc.{f}"), F.col(f"doc.property.{f}"))
         elif type_ == "double":
-            c = flag_to_double(_attr(name))
+            texts.append(flag_text(_attr(name)).alias(f"_text_{name}"))
+            c = flag_text_to_double(F.col(f"_text_{name}"))
         elif type_ == "timestamp":
             c = F.try_to_timestamp(_attr(name))
         else:
             c = _attr(name)
         cols.append(c.cast(type_).alias(name))
-    return docs.select(*cols, "fetched_at", "event_id", F.lit(0).alias("neg_pos"))
+    staged = docs.select("doc_id", "doc", "fetched_at", "event_id", *texts)
+    return staged.select(*cols, "fetched_at", "event_id", F.lit(0).alias("neg_pos"))
 
 
 def seller_rows(docs: DataFrame) -> DataFrame:
