@@ -29,6 +29,7 @@ def queries() -> dict[str, Query]:
         "prices": detail_tables.prices,
         "contacts": detail_tables.contacts,
         "detail_quarantine": detail_tables.detail_quarantine,
+        "upsert_effect": detail_tables.upsert_effect,
         "record_result_lists": result_lists.record_result_lists,
         "page_links": result_lists.page_links,
         "card_layout_extractor": result_lists.card_layout_extractor,

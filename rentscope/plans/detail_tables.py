@@ -108,3 +108,51 @@ def all_tables(spark: SparkSession, base: str) -> dict[str, DataFrame]:
     out = {name: N.current(build(docs), S.TABLES[name]) for name, build in N.ROW_BUILDERS.items()}
     out["location"] = N.current(N.location_rows(parsed), S.LOCATION)
     return out
+
+
+def upsert_effect(spark: SparkSession, base: str, run_id: int | None = None) -> DataFrame:
+    """What one run's detail pages do to each upserted table (default: the latest run).
+
+    Per table, the current rows of the run's own pages are set against the table
+    as the earlier runs left it: keys the table did not hold are ``inserted``;
+    keys it held are ``changed`` when some declared column differs (nulls compare
+    equal to nulls) and ``unchanged`` otherwise.  The pages are parsed once and
+    checkpointed; each table is one key join between the run's rows and the
+    earlier table, sized at run time by AQE.
+    """
+    from functools import reduce
+
+    from rentscope.sources.tables import crawl_runs
+
+    parsed = detail_pages(spark, base).checkpoint()
+    if run_id is None:
+        run = crawl_runs(spark, base).agg(F.max("run_id")).scalar()
+    else:
+        run = F.lit(run_id)
+    before_pages = parsed.filter(F.col("run_id") < run)
+    run_pages = parsed.filter(F.col("run_id") == run)
+    builders = dict(N.ROW_BUILDERS)
+    parts = []
+    for name in [*builders, "location"]:
+        spec = S.TABLES[name]
+
+        def build(p, name=name):
+            if name == "location":
+                return N.location_rows(p)
+            return builders[name](N.valid_documents(p))
+
+        values = [c for c in spec.column_names if c not in spec.keys]
+        before = N.current(build(before_pages), spec).select(
+            *spec.keys, F.struct(*values).alias("_before")
+        )
+        incoming = N.current(build(run_pages), spec).select(*spec.keys, F.struct(*values).alias("_new"))
+        kind = (
+            F.when(F.col("_before").isNull(), "inserted")
+            .when(F.col("_new").eqNullSafe(F.col("_before")), "unchanged")
+            .otherwise("changed")
+        )
+        counted = incoming.join(before, list(spec.keys), "left").agg(
+            *[F.count_if(kind == k).cast("bigint").alias(k) for k in ("inserted", "changed", "unchanged")]
+        )
+        parts.append(counted.select(F.lit(name).alias("table_name"), "inserted", "changed", "unchanged"))
+    return reduce(DataFrame.unionByName, parts)
