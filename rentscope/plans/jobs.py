@@ -192,14 +192,15 @@ def run_collection(
     they are checkpointed to the session's checkpoint folder, and every output is
     derived from them:
 
-    * ``search_results`` (appended by collection week) and ``quarantine/search_cards``;
-    * ``detail_states`` (appended by the id's last digit) and ``quarantine/detail_urls``;
+    * ``search_results`` (by collection week, then run) and ``quarantine/search_cards``;
+    * ``detail_states`` (by the id's last digit, then run) and ``quarantine/detail_urls``;
     * ``worklist/version=V``: retries and new card links;
     * ``url_registry/version=V``: the registry after this run;
-    * ``run_metrics``: the run's report row, appended.
+    * ``run_metrics``: the run's report row (by run).
 
-    The registry builds on the newest version below ``version`` (else the
-    crawler's own table), so rerunning a version gives the same tables.  A run
+    Rows are written into run partitions that a rerun replaces (other runs' rows
+    stay), and the registry builds on the newest version below ``version`` (else
+    the crawler's own table), so rerunning the job gives the same tables.  A run
     short of ``min_links`` card links fails after everything is written, so the
     metrics still record it.
     """
@@ -214,16 +215,19 @@ def run_collection(
     run_cards = search.cards(search.search_pages(spark, base, runs=wanted)).checkpoint()
     states = detail_log.detail_log_states(spark, base, n).checkpoint()
 
-    rows, bad = search.search_rows(run_cards.join(F.broadcast(finished), "run_id", "left_semi"))
-    search.write_search_results(rows, f"{out_root}/search_results")
-    bad.write.mode("append").parquet(f"{out_root}/quarantine/search_cards")
+    rows, bad = search.search_rows(
+        run_cards.join(F.broadcast(finished), "run_id", "left_semi"), keep=("run_id",)
+    )
+    worklists.replace_run_partitions(rows, f"{out_root}/search_results", "collection_week")
+    worklists.replace_run_partitions(bad, f"{out_root}/quarantine/search_cards")
 
-    detail_log.states_by_digit(states).write.mode("append").partitionBy("id_last_digit").option(
-        "mergeSchema", "true"
-    ).parquet(f"{out_root}/detail_states")
-    detail_log.bad_detail_url_pages(spark, base).write.mode("append").parquet(
-        f"{out_root}/quarantine/detail_urls"
+    worklists.replace_run_partitions(
+        detail_log.states_by_digit(states, keep=("run_id",)), f"{out_root}/detail_states", "id_last_digit"
+    )
+    bad_urls = detail_log.bad_detail_url_pages(spark, base).join(
+        states.select("event_id", "run_id").distinct(), "event_id"
     )
+    worklists.replace_run_partitions(bad_urls, f"{out_root}/quarantine/detail_urls")
 
     links = search.card_links(run_cards.filter(F.col("run_id") == current_id))
     retries = detail_log.retry_list(states)
@@ -238,5 +242,5 @@ def run_collection(
         ),
     }
     report = worklists.report_row(spark, current_id, links, retries, min_links)
-    worklists.append_run_metrics(report, f"{out_root}/run_metrics")
+    worklists.append_run_metrics(report, f"{out_root}/run_metrics", by_run=True)
     return written

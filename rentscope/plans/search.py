@@ -103,8 +103,9 @@ def search_results(spark: SparkSession, base: str, n: int = 1) -> tuple[DataFram
     return search_rows(c)
 
 
-def search_rows(c: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(search rows, quarantined cards) from cards as ``cards`` returns them."""
+def search_rows(c: DataFrame, keep: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
+    """(search rows, quarantined cards) from cards as ``cards`` returns them; the
+    card columns named in ``keep`` are carried after the table's columns."""
     use_last_win_maps(c.sparkSession)
     tz = session_time_zone(c.sparkSession)
     # A card's JSON attribute that does not parse as an object would null every
@@ -125,7 +126,7 @@ def search_rows(c: DataFrame) -> tuple[DataFrame, DataFrame]:
             cols.append(m.getItem(name).alias(name))
         else:
             cols.append(utrim(m.getItem(name)).try_cast(type_).alias(name))
-    return good.select(*cols), quarantine
+    return good.select(*cols, *keep), quarantine
 
 
 def search_results_weekly(spark: SparkSession, base: str, n: int = 1) -> DataFrame:

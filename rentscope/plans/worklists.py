@@ -142,14 +142,30 @@ def run_metrics_history(spark: SparkSession, base: str, min_links: int = MIN_LIN
     )
 
 
-def append_run_metrics(report: DataFrame, path: str) -> None:
-    """Append the report row to the run metrics table, then fail a short run."""
-    report.write.mode("append").parquet(path)
+def append_run_metrics(report: DataFrame, path: str, by_run: bool = False) -> None:
+    """Append the report row to the run metrics table, then fail a short run.
+
+    With ``by_run`` the table is partitioned by run and the row replaces the
+    run's earlier row, so writing the report again does not add a second one.
+    """
+    if by_run:
+        replace_run_partitions(report, path)
+    else:
+        report.write.mode("append").parquet(path)
     bad = report.filter(~F.col("volume_ok")).select("run_id", "links").collect()
     if bad:
         raise VolumeError(f"run {bad[0].run_id} collected only {bad[0].links} links")
 
 
+def replace_run_partitions(df: DataFrame, path: str, *partitions: str) -> None:
+    """Write ``df`` partitioned by ``partitions`` and then ``run_id``, replacing only
+    the partitions it holds (dynamic overwrite): rows of the same run written
+    again replace the earlier ones, rows of other runs stay."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        *partitions, "run_id"
+    ).parquet(path)
+
+
 def recollection_loop(spark: SparkSession, base: str) -> DataFrame:
     """Follow each run's worklist into the next run, run after run.
 

@@ -1,6 +1,7 @@
 """Jobs that write: versioned upserts, registrations, quarantines and copies."""
 
 import json
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -153,6 +154,20 @@ def test_run_collection_equals_the_queries(spark, data_dir, tmp_path):
     assert (metrics.run_id, metrics.links, metrics.retried) == (report.run_id, report.links, report.retried)
     assert metrics.volume_ok
 
+    # Running the job again for the same run replaces its rows instead of adding more.
+    tables = ["search_results", "detail_states", "quarantine/search_cards", "quarantine/detail_urls", "run_metrics"]
+    before = {t: _rows_at(spark, f"{out}/{t}") for t in tables}
+    jobs.run_collection(spark, small, out, 1, min_links=report.links - 1)
+    for t in tables:
+        assert _rows_at(spark, f"{out}/{t}") == before[t], t
+
+
+def _rows_at(spark, path):
+    """Rows of a written table; a table written from no rows has no data files."""
+    if not list(Path(path).rglob("*.parquet")):
+        return []
+    return _rows(spark.read.parquet(path))
+
 
 def test_run_collection_short_run_fails_after_writing(spark, data_dir, tmp_path):
     small = str(data_dir / "sf0.01")
