@@ -179,3 +179,17 @@ def test_run_collection_short_run_fails_after_writing(spark, data_dir, tmp_path)
     assert store.latest_version(spark, f"{out}/url_registry") == 1
     row = spark.read.parquet(f"{out}/run_metrics").first()
     assert not row.volume_ok
+
+
+def test_queries_read_the_handler_partitioned_copy(spark, small, tmp_path):
+    """A deduplicated copy of the page log, partitioned by handler, can stand in
+    for the log: readers prune to their page kind and return the same rows."""
+    import shutil
+
+    new = tmp_path / "tables"
+    new.mkdir()
+    for name in ("crawl_runs", "url_registry", "start_urls", "column_specs", "seller_store"):
+        shutil.copy(f"{small}/{name}.parquet", new / f"{name}.parquet")
+    jobs.write_unique_events(spark, small, str(new / "page_log.parquet"))
+    for name in ("normalise_detail_pages", "retry_worklist", "record_result_lists", "next_worklist"):
+        assert _rows(queries()[name](spark, str(new))) == _rows(queries()[name](spark, small)), name
