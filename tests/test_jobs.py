@@ -193,3 +193,15 @@ def test_queries_read_the_handler_partitioned_copy(spark, small, tmp_path):
     jobs.write_unique_events(spark, small, str(new / "page_log.parquet"))
     for name in ("normalise_detail_pages", "retry_worklist", "record_result_lists", "next_worklist"):
         assert _rows(queries()[name](spark, str(new))) == _rows(queries()[name](spark, small)), name
+
+
+def test_command_line_runs_the_collection_job(spark, data_dir, tmp_path, capsys):
+    from rentscope.__main__ import main
+
+    out = tmp_path / "run"
+    base = str(data_dir / "sf0.01")
+    with pytest.raises(worklists.VolumeError):
+        # The small table set collects far fewer links than a real run must.
+        main(["--tables", base, "--collect-into", str(out), "--version", "1"])
+    assert store.latest_version(spark, str(out / "worklist")) == 1
+    assert spark.read.parquet(str(out / "run_metrics")).count() == 1
