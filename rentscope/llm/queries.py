@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentscope.llm import packing, quality, token_files, toxicity
+from rentscope.llm import packing, quality, simhash, token_files, toxicity
 from rentscope.llm.folds import fold
 from rentscope.llm.tokens import tokenizer_file
 
@@ -51,3 +51,9 @@ def token_file_documents(spark: SparkSession, tables: str, tokenizer: str | None
     """Every document written to token files and read back, with a checksum of its ids."""
     files = token_files.write(_table(spark, tables, "documents"), tokenizer_file(tokenizer))
     return token_files.read(files).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def simhash_components(spark: SparkSession, tables: str) -> DataFrame:
+    """Near-duplicate groups of all documents: fingerprints of four-word shingles at most 4 bits apart."""
+    found = simhash.near_duplicates(_table(spark, tables, "documents"), shingle=4, distance=4)
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
