@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentscope.llm import packing, quality, simhash, token_files, toxicity
+from rentscope.llm import packing, quality, simhash, substring_dedup, token_files, toxicity
 from rentscope.llm.folds import fold
 from rentscope.llm.tokens import tokenizer_file
 
@@ -57,3 +57,10 @@ def simhash_components(spark: SparkSession, tables: str) -> DataFrame:
     """Near-duplicate groups of all documents: fingerprints of four-word shingles at most 4 bits apart."""
     found = simhash.near_duplicates(_table(spark, tables, "documents"), shingle=4, distance=4)
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def documents_without_repeats(spark: SparkSession, tables: str) -> DataFrame:
+    """What every document keeps once passages of 50 words from earlier documents are removed."""
+    cleaned = substring_dedup.remove_repeats(_table(spark, tables, "documents").select("doc_id", "text"), window=50)
+    words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
