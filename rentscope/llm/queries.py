@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentscope.llm import packing, quality, simhash, substring_dedup, token_files, toxicity
+from rentscope.llm import decontaminate, packing, quality, simhash, substring_dedup, token_files, toxicity, vector_graph
 from rentscope.llm.folds import fold
 from rentscope.llm.tokens import tokenizer_file
 
@@ -64,3 +64,13 @@ def documents_without_repeats(spark: SparkSession, tables: str) -> DataFrame:
     cleaned = substring_dedup.remove_repeats(_table(spark, tables, "documents").select("doc_id", "text"), window=50)
     words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
+
+
+def benchmark_matches(spark: SparkSession, tables: str) -> DataFrame:
+    """Documents that hold a benchmark item with at most a fifth of its words edited, and which item."""
+    return decontaminate.matches(_table(spark, tables, "documents"), _table(spark, tables, "benchmark"))
+
+
+def near_duplicate_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """Embeddings of one label with a cosine of 0.93 or more, as links and components."""
+    return vector_graph.near_duplicates(_table(spark, tables, "embeddings"), least=0.93)

@@ -66,13 +66,15 @@ class ToxicityModel:
 
 
 def telling(sets: list[np.ndarray], positive: np.ndarray, least: int, lift: float) -> np.ndarray:
-    """Buckets found in ``least`` positives or more, and there ``lift`` times as often as in other text."""
+    """Buckets found in ``least`` positives or more, ``lift`` times as often as in other text, and not by chance."""
     seen = [
         np.bincount(np.concatenate([s for s, p in zip(sets, positive, strict=True) if p == kind]), minlength=BUCKETS)
         for kind in (True, False)
     ]
     rates = seen[0] / positive.sum(), seen[1] / (~positive).sum()
-    return np.flatnonzero((seen[0] >= least) & (rates[0] >= lift * rates[1]))
+    expected = positive.sum() * rates[1]
+    by_chance = seen[0] < expected + 3 * np.sqrt(expected)
+    return np.flatnonzero((seen[0] >= least) & (rates[0] >= lift * rates[1]) & ~by_chance)
 
 
 def fit(
