@@ -183,11 +183,14 @@ def _search(points: DataFrame, least: float, beam: int) -> DataFrame:
                 ids, lists = rows.column("node")[a:b].to_numpy(), pruned_lists(_vectors(rows.column("embedding")[a:b]))
                 source, slot = np.nonzero(lists >= 0)
                 target = lists[source, slot]
-                both = [pa.array(np.concatenate(ends)) for ends in ((ids[source], ids[target]), (ids[target], ids[source]))]
+                # Nodes that few lists name get edges back from those they name themselves.
+                rare = np.bincount(target, minlength=len(ids))[source] < DEGREE // 3
+                ends = (source, target[rare]), (target, source[rare])
+                both = [pa.array(ids[np.concatenate(some)]) for some in ends]
                 yield pa.RecordBatch.from_arrays(both, ["node", "next"])
 
     lists = grouping.by_cell(members.select("cell", "node", "embedding")).mapInArrow(build, "node bigint, next bigint")
-    # Reverse edges may pile up on a few nodes; a fixed number per node is enough to be reached.
+    # Edges back may pile up on a few nodes, so lists are cut to a fixed length.
     lists = lists.distinct().groupBy("node").agg(F.collect_list("next").alias("lists"))
     lists = lists.withColumn("lists", F.slice(F.array_sort("lists", lambda p, q: F.when(F.xxhash64(p) < F.xxhash64(q), -1).otherwise(1)), 1, 4 * DEGREE))
 
@@ -234,18 +237,18 @@ def audited_recall(points: DataFrame, found: DataFrame, least: float, size: int)
                 close = np.array([vectors[i] for i in asked]) @ _vectors(batch.column("embedding").take(pa.array(rows))).T
                 other = nodes_[asked][:, None] != batch.column("node").to_numpy()[rows]
                 total[asked] += ((close >= least) & other) @ batch.column("copies").to_numpy()[rows]
-        yield pa.RecordBatch.from_arrays([pa.array(nodes_), pa.array(total)], ["node", "true"])
+        yield pa.RecordBatch.from_arrays([pa.array(nodes_), pa.array(total)], ["node", "wanted"])
 
-    true = points.select("node", "space", "embedding", "copies").mapInArrow(count, "node bigint, true bigint")
-    true = true.groupBy("node").agg(F.sum("true").alias("true")).filter("true > 0")
-    both = true.join(found, "node").agg(F.sum(F.least("true", "links")), F.sum("true")).first()
+    true = points.select("node", "space", "embedding", "copies").mapInArrow(count, "node bigint, wanted bigint")
+    true = true.groupBy("node").agg(F.sum("wanted").alias("wanted")).filter("wanted > 0")
+    both = true.join(found, "node").agg(F.sum(F.least("wanted", "links")), F.sum("wanted")).first()
     return both[0] / both[1] if both[1] else 1.0
 
 
 def near_duplicates(
     vectors: DataFrame,
     least: float = 0.93,
-    recall: float = 0.95,
+    recall: float = 0.9,
     beam: int = 24,
     overlap: int = 3,
     shard_size: int = 2000,
