@@ -25,7 +25,7 @@ class Template:
     """``marks``: text around a role's turn; ``other``: the same for any further role, which it names.
 
     ``follows``: the states of a machine over roles; a role may come after the state
-    that lists it, and then is the state itself.  ``learnt``: roles under the loss.
+    that lists it, and then is the state itself.  No closing mark may begin as it ends.  ``learnt``: roles under the loss.
     """
 
     marks: dict[str, tuple[str, str]]
@@ -74,7 +74,7 @@ class Template:
 
 INSTRUCTIONS = Template(
     marks={"system": ("<<SYS>>", "<</SYS>>"), "user": ("[INST] ", " [/INST]"), "assistant": ("", "</s>")},
-    other=("<<ROLE ", ">>", "<</ROLE>>"),
+    other=("<<ROLE ", "|>", "<</ROLE>>"),
     follows={START: ("system", "user"), "system": ("user",), "user": ("assistant",), "assistant": ("user",)},
     learnt=frozenset({"assistant"}),
 )

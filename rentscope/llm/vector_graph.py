@@ -25,6 +25,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 from rentscope.llm import grouping, store
 
@@ -77,7 +78,7 @@ def _assigned(points: DataFrame, overlap: int, shard_size: int, most_centres: in
                         shards[row] = some
             yield batch.append_column("shards", pa.array(shards, pa.list_(pa.int32())))
 
-    return points.mapInArrow(near, "node bigint, space bigint, embedding array<float>, copies bigint, shards array<int>")
+    return points.mapInArrow(near, StructType([*points.schema.fields, StructField("shards", ArrayType(IntegerType()))]))
 
 
 def pruned_lists(x: np.ndarray, alpha: float = 1.2) -> np.ndarray:
