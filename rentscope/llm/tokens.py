@@ -64,7 +64,7 @@ class Encoder:
         if len(self.known) > self.most:
             self.known.clear()
         split = [self._split(t or "") for t in texts]
-        self._learn(set().union(*(s for s in split if s)) - self.known.keys())
+        self._learn(set().union(*(s for s in split if s)).difference(self.known))
         ids = self.known.__getitem__
         whole = iter(self.whole.encode_batch_fast([t for t, s in zip(texts, split, strict=True) if s is None], add_special_tokens=False))
         return [np.array(next(whole).ids, "<u4").tobytes() if s is None else b"".join(map(ids, s)) for s in split]
@@ -78,7 +78,7 @@ class Encoder:
 
     def _learn(self, new: set[str]) -> None:
         runs = {word: _PIECES(word) for word in new if not word.isalpha()}
-        pieces = list(new.difference(runs).union(*runs.values()) - self.known.keys())
+        pieces = list(new.difference(runs).union(*runs.values()).difference(self.known))
         if pieces:
             ids = np.array(self.pieces.encode_batch_fast([" ".join(pieces)], add_special_tokens=False)[0].ids, "<u4")
             ends = np.flatnonzero(self.closing[ids]) + 1
