@@ -73,13 +73,13 @@ def detail_state(content):
     doc = _doc(content if isinstance(content, str) else "")
     phone = doc.find(cls="contact-phone-number")
     gone = any(e.tag == "img" and e.attrs.get("src") == ERROR_IMAGE_SRC for e in doc.elements)
-    keys, hrefs = [], []
+    links = {}  # a later link of the same key replaces an earlier one
     for a in doc.find_all(tag="a"):
         text = a.text()
         if SELLER_LINK_TEXT in text:
             words = text.split()
-            keys.append(words[0].lower() if words else "")
-            hrefs.append(a.attrs.get("href"))
+            links[words[0].lower() if words else ""] = a.attrs.get("href")
+    keys, hrefs = list(links), list(links.values())
     hero = None
     for e in doc.elements[1:]:
         if e.tag == "div" and e.attrs.get("id") == "hero-contact":

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from rentscope import schemas as S
 from rentscope.operators import normalise as N
 from rentscope.operators.dedup import distinct_events, latest_per_key
+from rentscope.session import checkpointed
 from rentscope.sources.tables import pages
 
 
@@ -103,7 +104,7 @@ def all_tables(spark: SparkSession, base: str) -> dict[str, DataFrame]:
     The parsed documents are checkpointed (to the session's checkpoint folder)
     so the nine plans that fan out of them do not parse the pages again.
     """
-    parsed = detail_pages(spark, base).checkpoint()
+    parsed = checkpointed(detail_pages(spark, base))
     docs = N.valid_documents(parsed)
     out = {name: N.current(build(docs), S.TABLES[name]) for name, build in N.ROW_BUILDERS.items()}
     out["location"] = N.current(N.location_rows(parsed), S.LOCATION)
@@ -124,7 +125,7 @@ def upsert_effect(spark: SparkSession, base: str, run_id: int | None = None) ->
 
     from rentscope.sources.tables import crawl_runs
 
-    parsed = detail_pages(spark, base).checkpoint()
+    parsed = checkpointed(detail_pages(spark, base))
     if run_id is None:
         run = crawl_runs(spark, base).agg(F.max("run_id")).scalar()
     else:

@@ -18,6 +18,7 @@ from rentscope.operators import normalise as N
 from rentscope.operators.dedup import latest_per_key
 from rentscope.plans.detail_tables import detail_pages
 from rentscope.plans.result_lists import record_result_lists
+from rentscope.session import checkpointed
 from rentscope.sources.tables import COLUMN_SPECS, read_table
 
 FK_COLUMNS = "table_name string, column_name string, refers_to string, child_rows bigint, orphan_rows bigint, orphan_keys bigint"
@@ -79,12 +80,12 @@ def _keyed_rows(spark: SparkSession, base: str) -> dict[str, DataFrame]:
     """Rows of every table before the current row per key is chosen: the ten
     detail tables from one checkpointed parse of the detail pages, the card
     observations from the result-list pages."""
-    parsed = detail_pages(spark, base).checkpoint()
+    parsed = checkpointed(detail_pages(spark, base))
     docs = N.valid_documents(parsed)
     rows = {name: build(docs) for name, build in N.ROW_BUILDERS.items()}
     rows["location"] = N.location_rows(parsed)
     rows["real_estate_record"] = record_result_lists(spark, base).withColumn(
-        "property_id__id", F.col("property_id__id").cast("string")
+        "property_id__id", F.substring_index(F.col("property_id__id").cast("string"), "?", 1)
     )
     return rows
 

@@ -16,7 +16,7 @@ from rentscope.operators import normalise as N
 from rentscope.operators.dedup import distinct_events
 from rentscope.plans import counts, detail_log, detail_tables, result_lists, search, worklists
 from rentscope.plans.result_lists import append_observations, record_result_lists
-from rentscope.session import state_root
+from rentscope.session import checkpointed, state_root
 from rentscope.sources import store
 from rentscope.sources.tables import URL_REGISTRY, crawl_runs, finished_runs, pages, read_table
 
@@ -212,8 +212,8 @@ def run_collection(
     # At most n + 1 run ids: the finished runs and the current one.
     wanted = finished.unionByName(runs.agg(F.max("run_id").alias("run_id"))).distinct()
 
-    run_cards = search.cards(search.search_pages(spark, base, runs=wanted)).checkpoint()
-    states = detail_log.detail_log_states(spark, base, n).checkpoint()
+    run_cards = checkpointed(search.cards(search.search_pages(spark, base, runs=wanted)))
+    states = checkpointed(detail_log.detail_log_states(spark, base, n))
 
     rows, bad = search.search_rows(
         run_cards.join(F.broadcast(finished), "run_id", "left_semi"), keep=("run_id",)

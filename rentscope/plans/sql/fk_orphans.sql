@@ -20,7 +20,7 @@ refs AS (
     UNION ALL SELECT 'heating', 'property_id__id', CAST(property_id__id AS VARCHAR) FROM heating
     UNION ALL SELECT 'parking', 'property_id__id', CAST(property_id__id AS VARCHAR) FROM parking
     UNION ALL SELECT 'utility_cost', 'property_id__id', CAST(property_id__id AS VARCHAR) FROM utility_cost
-    UNION ALL SELECT 'real_estate_record', 'property_id__id', property_id__id FROM real_estate_record
+    UNION ALL SELECT 'real_estate_record', 'property_id__id', split_part(property_id__id, '?', 1) FROM real_estate_record
 ),
 keys AS (
     SELECT DISTINCT 'real_estate.id' AS r, CAST(id AS VARCHAR) AS v FROM real_estate

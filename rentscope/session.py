@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings for a session that runs these jobs.  AQE re-plans shuffles at run time
 # (coalesces small partitions, splits skewed ones); Arrow batches are kept small
@@ -57,6 +57,11 @@ def state_root(spark: SparkSession) -> str:
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder for this job's state")
     root = tempfile.mkdtemp(prefix="rentscope-state-")
-    spark.conf.set("spark.checkpoint.dir", root)
     sc.setCheckpointDir(root)
     return root
+
+
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """``rows`` written to the checkpoint folder, which is set first where the session has none."""
+    state_root(rows.sparkSession)
+    return rows.checkpoint()

@@ -39,7 +39,7 @@ def test_detail_state_flags_links_and_hero():
     )
     present, number, gone, keys, hrefs, hero, main, sub = P.detail_state(hidden)
     assert present and number == "%number%" and not gone and hero
-    assert keys == ["hirdető", "hirdető", "iroda"] and hrefs == ["/h/1", "/h/2", "/o/1"]
+    assert keys == ["hirdető", "iroda"] and hrefs == ["/h/2", "/o/1"]  # the later link of a key counts
     assert (main, sub) == ("Seller A", "")
     empty = P.detail_state(None)
     assert empty[0] is False and empty[5] is False and empty[6] is None and empty[7] is None
@@ -113,3 +113,11 @@ def test_search_page_total_and_cards():
 def test_page_links_keep_query_and_order():
     page = '<a href="/12?x=1">a</a><a href="/lista">b</a><a href="/3">c</a><a href="/12?x=1">d</a>'
     assert P.page_links(page) == ["/12?x=1", "/3", "/12?x=1"]
+
+
+def test_a_later_seller_link_replaces_one_of_the_same_key():
+    from rentscope.functions.pages import SELLER_LINK_TEXT, detail_state
+
+    links = "".join(f'<a href="/{n}">{key} {SELLER_LINK_TEXT}</a>' for n, key in enumerate(["Iroda", "Agent", "iroda"]))
+    state = detail_state(f"<html><body>{links}</body></html>")
+    assert list(zip(state[3], state[4], strict=True)) == [("iroda", "/2"), ("agent", "/1")]

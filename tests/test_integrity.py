@@ -19,6 +19,8 @@ def _brute_force(spark, base):
     tables = {n: [r.asDict() for r in df.collect()] for n, df in all_tables(spark, base).items()}
     records = S.conform(record_result_lists(spark, base), S.REAL_ESTATE_RECORD).collect()
     tables["real_estate_record"] = [r.asDict() for r in records]
+    for row in tables["real_estate_record"]:  # a card's id may carry the query of its link
+        row["property_id__id"] = row["property_id__id"] and row["property_id__id"].split("?")[0]
     specs = spark.read.parquet(f"{base}/column_specs.parquet").collect()
     out = {}
     for s in specs:
