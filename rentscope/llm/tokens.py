@@ -2,7 +2,7 @@
 
 Byte-pair merges never cross the pieces that the tokenizer's own split pattern makes,
 so a piece has the same ids wherever it stands.  Each Python worker keeps the ids of
-the pieces it has met; the library encodes only new ones, many at a time.  Texts
+the words and pieces it has met; the library encodes only new ones, many at a time.  Texts
 outside the plain alphabet below go to the library whole.
 """
 
@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from rentscope.llm import text as T
@@ -30,12 +31,17 @@ _BEFORE_MORE = re.compile(r"[.,]\S").search
 _SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
 
+def _apart(text: str) -> str:
+    """The text with its full stops and commas set apart from their words where that changes no piece."""
+    return text if _AFTER_SYMBOL(text) or _BEFORE_MORE(text) else text.replace(".", " .").replace(",", " ,")
+
+
 class Encoder:
     """Encodes texts to little-endian unsigned 32-bit ids, without special tokens added."""
 
     _shared: dict[tuple, Encoder] = {}
 
-    def __init__(self, path: str, literal: bool = False, most_pieces: int = 1_000_000):
+    def __init__(self, path: str, literal: bool = False, most_words: int = 1_000_000):
         """``literal``: strings of special tokens inside a text are ordinary text."""
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs one task per core already
         self.whole = Tokenizer.from_file(path)
@@ -51,7 +57,7 @@ class Encoder:
         self.closing[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.special = "<|"  # what all special tokens of such files begin with
         self.by_piece = _SPLIT.replace("\\", "\\\\") in self.whole.to_str()
-        self.most, self.known = most_pieces, {}
+        self.most, self.known, self.words = most_words, {}, {}
 
     @classmethod
     def of(cls, path: str, literal: bool = False) -> Encoder:
@@ -61,24 +67,44 @@ class Encoder:
         return cls._shared[path, literal]
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
-        if len(self.known) > self.most:
+        """Ids of each text.  Plain texts are split at white space, which no piece crosses, and the
+        ids of their distinct words are looked up once and laid out for all places at a time."""
+        out = [b""] * len(texts)
+        plain = [i for i, t in enumerate(texts) if t and self._plain(t)]
+        for i, ids in zip(plain, self._by_word([texts[i] for i in plain]), strict=True):
+            out[i] = ids
+        done = set(plain)
+        others = [i for i, t in enumerate(texts) if t and i not in done]
+        for i, found in zip(others, self.whole.encode_batch_fast([texts[i] for i in others], add_special_tokens=False), strict=True):
+            out[i] = np.array(found.ids, "<u4").tobytes()
+        return out
+
+    def _plain(self, text: str) -> bool:
+        return self.by_piece and self.special not in text and _PLAIN(text) is not None
+
+    def _by_word(self, texts: list[str]) -> list[bytes]:
+        if not texts:
+            return []
+        lists = pc.ascii_split_whitespace(pa.array([_apart(t.lower()) for t in texts], pa.large_string()))
+        words = lists.flatten().dictionary_encode()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()  # far faster than to_pylist
+        self._learn(distinct)
+        ids = [self.words[w] for w in distinct]
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        flat, places = np.frombuffer(b"".join(ids), "<u4"), words.indices.to_numpy()
+        counts = sizes[places]
+        ends = np.concatenate([[0], np.cumsum(counts)])
+        shift = (np.cumsum(sizes) - sizes)[places] - ends[:-1]
+        laid = flat[np.repeat(shift, counts) + np.arange(ends[-1])]
+        bounds = ends[np.concatenate([[0], np.cumsum(pc.list_value_length(lists).to_numpy())])].tolist()
+        return [laid[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+
+    def _learn(self, words: list[str]) -> None:
+        if len(self.words) > self.most:
+            self.words.clear()
             self.known.clear()
-        split = [self._split(t or "") for t in texts]
-        self._learn(set().union(*(s for s in split if s)).difference(self.known))
-        ids = self.known.__getitem__
-        whole = iter(self.whole.encode_batch_fast([t for t, s in zip(texts, split, strict=True) if s is None], add_special_tokens=False))
-        return [np.array(next(whole).ids, "<u4").tobytes() if s is None else b"".join(map(ids, s)) for s in split]
-
-    def _split(self, text: str) -> list[str] | None:
-        """The text as pieces or as runs of whole pieces; None if it is not plain."""
-        if not self.by_piece or self.special in text or not _PLAIN(text):
-            return None
-        text = text.lower()
-        return _PIECES(text) if _AFTER_SYMBOL(text) or _BEFORE_MORE(text) else text.replace(".", " .").replace(",", " ,").split()
-
-    def _learn(self, new: set[str]) -> None:
-        runs = {word: _PIECES(word) for word in new if not word.isalpha()}
-        pieces = list(new.difference(runs).union(*runs.values()).difference(self.known))
+        runs = {word: _PIECES(word) for word in words if word not in self.words}
+        pieces = list(set().union(*runs.values()).difference(self.known))
         if pieces:
             ids = np.array(self.pieces.encode_batch_fast([" ".join(pieces)], add_special_tokens=False)[0].ids, "<u4")
             ends = np.flatnonzero(self.closing[ids]) + 1
@@ -89,7 +115,7 @@ class Encoder:
                 self.known[piece] = flat[at:end]
                 at = end
         for word, parts in runs.items():
-            self.known[word] = b"".join([self.known[p] for p in parts])
+            self.words[word] = self.known[parts[0]] if len(parts) == 1 else b"".join([self.known[p] for p in parts])
 
 
 def encoded(
