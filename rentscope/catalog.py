@@ -76,6 +76,8 @@ def queries() -> dict[str, Query]:
         "approx_rent_quantiles": listings.approx_rent_quantiles,
         "upsert_sellers": listings.upsert_sellers,
         "seller_updates": listings.seller_updates,
+        "seller_store_versions": listings.seller_store_versions,
+        "rent_index": listings.rent_index,
         "schema_drift": listings.schema_drift,
         "fk_orphans": integrity.fk_orphans,
         "stream_dedup_events": jobs.stream_dedup_events,

@@ -62,20 +62,18 @@ SEARCH_CARD_FIELDS = [
 ]
 
 
+PAGE_TASKS = "spark.rentscope.pageTasks"
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Spread pages over all task slots before a Python page reader.
+    """Pages as the scan splits them, or dealt out to a set number of tasks.
 
-    A scan gives one task per file split; a large log already has far more
-    splits than cores and is left as it is.  A log with fewer splits than the
-    session's parallelism (one big row group, say) is spread round-robin, so the
-    Python work runs on every core instead of one.  Streams are left as they are.
+    Page source is not shuffled unless the session sets ``spark.rentscope.pageTasks``.
+    That helps where a log is one file with one row group, which Spark cannot split:
+    its pages are then dealt to that many tasks.  Streams are left as they are.
     """
-    if df.isStreaming:
-        return df
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= slots:
-        return df
-    return df.repartition(slots)
+    tasks = df.sparkSession.conf.get(PAGE_TASKS, None)
+    return df if df.isStreaming or not tasks else df.repartition(int(tasks))
 
 
 def _once(udf):

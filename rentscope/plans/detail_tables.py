@@ -18,8 +18,11 @@ from rentscope.session import checkpointed
 from rentscope.sources.tables import pages
 
 
-def detail_pages(spark: SparkSession, base: str, content_required: bool = True) -> DataFrame:
-    """Parsed detail pages, one row per delivered page.
+def detail_pages(
+    spark: SparkSession, base: str, content_required: bool = True, until: int | None = None
+) -> DataFrame:
+    """Parsed detail pages, one row per delivered page; with ``until``, only those of
+    runs up to that one are read.
 
     Repeated deliveries are exact copies, and every table keeps the latest row per
     key, so copies cannot change a result; they are not dropped here, which keeps
@@ -27,19 +30,32 @@ def detail_pages(spark: SparkSession, base: str, content_required: bool = True)
     copies on their own small rows.
     """
     raw = pages(spark, base, "detail", content_required=content_required)
+    if until is not None:
+        raw = raw.filter(F.col("run_id") <= until)
     return N.read_detail_pages(raw)
 
 
-def listing_documents(spark: SparkSession, base: str) -> DataFrame:
+def listing_documents(spark: SparkSession, base: str, until: int | None = None) -> DataFrame:
     """Valid listing documents, one row per event."""
-    return N.valid_documents(detail_pages(spark, base))
+    return N.valid_documents(detail_pages(spark, base, until=until))
 
 
-def latest_documents(spark: SparkSession, base: str) -> DataFrame:
-    """Per listing id, the document of the latest event by (fetched_at, event_id)."""
-    docs = listing_documents(spark, base)
+def latest_documents(
+    spark: SparkSession, base: str, fields: tuple[str, ...], until: int | None = None
+) -> DataFrame:
+    """Per listing id, the document of the latest event by (fetched_at, event_id).
+
+    ``doc`` holds only the named ``fields`` (``area`` or ``property.area``), so a long
+    description is neither parsed nor shuffled to read a price.
+    """
+    docs = listing_documents(spark, base, until)
+    kept = []
+    for field in fields:
+        outer, _, inner = field.partition(".")
+        value = F.col(f"doc.{field}")
+        kept.append(F.struct(value.alias(inner)).alias(outer) if inner else value.alias(outer))
     return latest_per_key(
-        docs.select("doc_id", "event_id", "run_id", "fetched_at", "doc"),
+        docs.select("doc_id", "event_id", "run_id", "fetched_at", F.struct(*kept).alias("doc")),
         ["doc_id"],
         ("fetched_at", "event_id"),
     )

@@ -15,7 +15,7 @@ from rentscope import schemas as S
 from rentscope.operators import normalise as N
 from rentscope.operators.dedup import distinct_events
 from rentscope.plans import counts, detail_log, detail_tables, result_lists, search, worklists
-from rentscope.plans.result_lists import append_observations, record_result_lists
+from rentscope.plans.result_lists import record_result_lists, write_observations
 from rentscope.session import checkpointed, state_root
 from rentscope.sources import store
 from rentscope.sources.tables import URL_REGISTRY, crawl_runs, finished_runs, pages, read_table
@@ -40,9 +40,10 @@ def normalise_to_store(spark: SparkSession, base: str, out_root: str) -> dict[st
     return written
 
 
-def append_result_records(spark: SparkSession, base: str, out_path: str) -> bool:
-    """Append card observations to the record table; nothing is written without cards."""
-    return append_observations(record_result_lists(spark, base), out_path)
+def write_result_records(spark: SparkSession, base: str, out_path: str) -> bool:
+    """Write card observations to the record table by run; nothing is written without
+    cards, and a repeated call replaces each run's rows instead of adding them again."""
+    return write_observations(record_result_lists(spark, base, keep=("run_id",)), out_path)
 
 
 def append_search_results(spark: SparkSession, base: str, out_root: str, n: int = 1) -> None:
@@ -52,16 +53,13 @@ def append_search_results(spark: SparkSession, base: str, out_root: str, n: int
     bad.write.mode("append").parquet(f"{out_root}/quarantine/search_cards")
 
 
-def append_detail_states(spark: SparkSession, base: str, out_root: str, n: int = 1) -> None:
-    """Append detail-log states partitioned by the id's last digit; events whose
-    url has no integer id go to quarantine."""
-    states = detail_log.detail_states_by_digit(spark, base, n)
-    states.write.mode("append").partitionBy("id_last_digit").option("mergeSchema", "true").parquet(
-        f"{out_root}/detail_states"
-    )
-    detail_log.bad_detail_url_pages(spark, base).write.mode("append").parquet(
-        f"{out_root}/quarantine/detail_urls"
-    )
+def write_detail_states(spark: SparkSession, base: str, out_root: str, n: int = 1) -> None:
+    """Write detail-log states by the id's last digit and run; events of the same runs whose
+    url has no integer id go to quarantine.  A repeated call replaces each run's rows."""
+    states = detail_log.states_by_digit(detail_log.detail_log_states(spark, base, n), keep=("run_id",))
+    worklists.replace_run_partitions(states, f"{out_root}/detail_states", "id_last_digit")
+    bad = detail_log.bad_detail_url_pages(spark, base, finished_runs(spark, base, n))
+    worklists.replace_run_partitions(bad, f"{out_root}/quarantine/detail_urls")
 
 
 def update_registry(spark: SparkSession, base: str, registry_root: str, version: int) -> str:
@@ -224,9 +222,7 @@ def run_collection(
     worklists.replace_run_partitions(
         detail_log.states_by_digit(states, keep=("run_id",)), f"{out_root}/detail_states", "id_last_digit"
     )
-    bad_urls = detail_log.bad_detail_url_pages(spark, base).join(
-        states.select("event_id", "run_id").distinct(), "event_id"
-    )
+    bad_urls = detail_log.bad_detail_url_pages(spark, base, finished)
     worklists.replace_run_partitions(bad_urls, f"{out_root}/quarantine/detail_urls")
 
     links = search.card_links(run_cards.filter(F.col("run_id") == current_id))

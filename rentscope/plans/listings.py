@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rentscope import schemas as S
-from rentscope.functions.columns import flag_to_double
+from rentscope.functions.columns import flag_to_double, utc_week_start
 from rentscope.operators import normalise as N
 from rentscope.operators.dedup import latest_per_key
 from rentscope.plans.detail_tables import detail_pages, latest_documents, listing_documents
-from rentscope.session import state_root
-from rentscope.sources.tables import SELLER_STORE, read_table
+from rentscope.session import checkpointed, session_time_zone, state_root
+from rentscope.sources.tables import SELLER_STORE, SELLER_VERSIONS, read_table
 
 RENT = "RENT"
 HUF = "HUF"
@@ -36,7 +36,7 @@ def first_huf_amount() -> Column:
 
 def rent_per_area(spark: SparkSession, base: str) -> DataFrame:
     """Rent per square metre per district over current rental documents."""
-    d = latest_documents(spark, base)
+    d = latest_documents(spark, base, ("type", "locationId", "prices", "property.areaSize"))
     p = first_price()
     d = d.filter(
         (F.col("doc.type") == RENT) & (area_size() > 0) & (p["currency"] == HUF)
@@ -53,7 +53,7 @@ def rent_per_area(spark: SparkSession, base: str) -> DataFrame:
 
 def seller_portfolio(spark: SparkSession, base: str) -> DataFrame:
     """Current listings per seller: count, rent offers, mean area."""
-    d = latest_documents(spark, base).filter(F.col("doc.sellerId").isNotNull())
+    d = latest_documents(spark, base, ("type", "sellerId", "property.areaSize")).filter(F.col("doc.sellerId").isNotNull())
     return d.groupBy(F.col("doc.sellerId").alias("seller_id")).agg(
         F.count("*").alias("listings"),
         F.count_if(F.col("doc.type") == RENT).alias("rent_listings"),
@@ -63,7 +63,7 @@ def seller_portfolio(spark: SparkSession, base: str) -> DataFrame:
 
 def cluster_duplicates(spark: SparkSession, base: str) -> DataFrame:
     """Clusters (the site's same-property marker) holding at least two listings."""
-    d = latest_documents(spark, base).filter(F.col("doc.clusterId").isNotNull())
+    d = latest_documents(spark, base, ("clusterId", "sellerId")).filter(F.col("doc.clusterId").isNotNull())
     return (
         d.groupBy(F.col("doc.clusterId").alias("cluster_id"))
         .agg(
@@ -98,14 +98,43 @@ def price_history(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def rent_index(spark: SparkSession, base: str) -> DataFrame:
+    """The rent level week by week, 100 in the first week, from listings seen in two weeks on end.
+
+    A week's change is the geometric mean of new over old rent, so a changing mix of
+    flats does not move it; weeks without such a pair keep the level.  The last two
+    steps see one row per week.
+    """
+    p = first_price()
+    d = listing_documents(spark, base).filter(
+        (F.col("doc.type") == RENT) & (p["currency"] == HUF) & (p["amount"] > 0)
+    )
+    weekly = latest_per_key(
+        d.select("doc_id", utc_week_start(F.col("fetched_at"), session_time_zone(spark)).alias("week_start"), "fetched_at", "event_id", p["amount"].alias("amount")),
+        ["doc_id", "week_start"],
+        values=["amount"],
+    )
+    w = Window.partitionBy("doc_id").orderBy("week_start")
+    follows = F.lag("week_start").over(w) == F.date_sub("week_start", 7)
+    change = F.when(follows, F.log(F.col("amount") / F.lag("amount").over(w)))
+    changes = (
+        weekly.select("week_start", change.alias("change"))
+        .groupBy("week_start")
+        .agg(F.count("change").alias("pairs"), F.avg("change").alias("change"))
+    )
+    weeks = changes.agg(F.min("week_start").alias("a"), F.max("week_start").alias("b")).filter("a is not null")
+    calendar = weeks.select(F.explode(F.expr("sequence(a, b, interval 7 days)")).alias("week_start"))
+    so_far = Window.orderBy("week_start").rowsBetween(Window.unboundedPreceding, 0)
+    return calendar.join(changes, "week_start", "left").select(
+        "week_start",
+        F.coalesce("pairs", F.lit(0)).cast("bigint").alias("pairs"),
+        (100 * F.exp(F.coalesce(F.sum("change").over(so_far), F.lit(0.0)))).alias("rent_index"),
+    )
+
+
 def property_as_of_run(spark: SparkSession, base: str, r: int | None = None) -> DataFrame:
     """The property table as it stood after run ``r`` (default: the latest run)."""
-    d = listing_documents(spark, base)
-    if r is not None:
-        d = d.filter(F.col("run_id") <= r)
-    latest = latest_per_key(
-        d.select("doc_id", "event_id", "fetched_at", "doc"), ["doc_id"], ("fetched_at", "event_id")
-    )
+    latest = latest_documents(spark, base, ("type", "sellerId", "property.areaSize"), until=r)
     return latest.select(
         F.col("doc_id").alias("id"),
         "event_id",
@@ -117,7 +146,7 @@ def property_as_of_run(spark: SparkSession, base: str, r: int | None = None) ->
 
 def seller_orphans(spark: SparkSession, base: str) -> DataFrame:
     """Current listings whose seller is missing from the stored seller table."""
-    d = latest_documents(spark, base).select(
+    d = latest_documents(spark, base, ("sellerId",)).select(
         F.col("doc_id").alias("id"), F.col("doc.sellerId").alias("seller_id__id")
     )
     store = read_table(spark, base, SELLER_STORE).select(F.col("id").alias("seller_id__id"))
@@ -216,7 +245,7 @@ def exact_lower_median(df: DataFrame, group: str, value: str) -> DataFrame:
 
 def listings_per_area(spark: SparkSession, base: str) -> DataFrame:
     """Current rental listings per county and city, with the lower median HUF rent."""
-    d = latest_documents(spark, base).filter(F.col("doc.type") == RENT).select(
+    d = latest_documents(spark, base, ("type", "locationId", "prices")).filter(F.col("doc.type") == RENT).select(
         "doc_id", F.col("doc.locationId").alias("loc"), first_huf_amount().alias("amount")
     )
     locs = checkpointed_locations(spark, base)
@@ -234,7 +263,7 @@ def listings_per_area(spark: SparkSession, base: str) -> DataFrame:
 
 def approx_rent_quantiles(spark: SparkSession, base: str, accuracy: int = 10000) -> DataFrame:
     """Rent quartiles per district from a fixed-size quantile sketch per group."""
-    d = latest_documents(spark, base)
+    d = latest_documents(spark, base, ("type", "locationId", "prices"))
     p = first_price()
     d = d.filter((F.col("doc.type") == RENT) & (p["currency"] == HUF)).select(
         F.col("doc.locationId").alias("location_id"), p["amount"].alias("amount")
@@ -294,6 +323,46 @@ def seller_updates(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def seller_store_versions(spark: SparkSession, base: str) -> DataFrame:
+    """Every stored version of each seller, numbered, with the fields that differ from the one before.
+
+    Rows are ordered by (id, stored_at) over all partitions, so a seller with very many
+    versions is spread over several.  Each part numbers its own rows; what the earlier
+    parts of the same seller hold is then carried in: a count and their last version.
+    """
+    stored = read_table(spark, base, SELLER_VERSIONS).select(
+        "id", "stored_at", F.struct(*SELLER_FIELDS).alias("now")
+    )
+    # Written once: part numbers must not change when a lost task is run again.
+    placed = checkpointed(
+        stored.repartitionByRange("id", "stored_at").withColumn("part", F.spark_partition_id())
+    )
+    inside = Window.partitionBy("part", "id").orderBy("stored_at")
+    numbered = placed.withColumns({"n": F.row_number().over(inside), "before": F.lag("now").over(inside)})
+    parts = Window.partitionBy("id").orderBy("part")
+    carried = (
+        placed.groupBy("part", "id")
+        .agg(F.count("*").alias("size"), F.max_by("now", "stored_at").alias("last"))
+        .select(
+            "part",
+            "id",
+            F.sum("size").over(parts.rowsBetween(Window.unboundedPreceding, -1)).alias("earlier"),
+            F.lag("last").over(parts).alias("carried"),
+        )
+        .filter("earlier > 0")
+    )
+    before = F.coalesce("before", "carried")
+    changed = [F.when(~F.col("now")[f].eqNullSafe(before[f]), f) for f in SELLER_FIELDS]
+    return numbered.join(carried, ["part", "id"], "left").select(
+        "id",
+        "stored_at",
+        (F.col("n") + F.coalesce("earlier", F.lit(0))).cast("bigint").alias("version_no"),
+        F.when(before.isNull(), F.array().cast("array<string>"))
+        .otherwise(F.array_compact(F.array(*changed)))
+        .alias("changed_fields"),
+    )
+
+
 def schema_drift(spark: SparkSession, base: str) -> DataFrame:
     """Document fields the property table neither declares nor ignores."""
     from rentscope.plans.drift import drift_fields

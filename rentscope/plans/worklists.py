@@ -167,57 +167,64 @@ def replace_run_partitions(df: DataFrame, path: str, *partitions: str) -> None:
 
 
 def recollection_loop(spark: SparkSession, base: str) -> DataFrame:
-    """Follow each run's worklist into the next run, run after run.
+    """Carry every waiting listing from run to run until a visit settles it.
 
-    For every finished run r: the worklist is the retry list of r's detail-log
-    pages plus the card links of r's rental search pages not registered before.
-    The next run in the run table is checked for visits to those urls: how many were
-    fetched, how many now show the number or are gone (resolved), and how many
-    still wait.  ``waiting`` reaching 0 means the loop has caught up.
+    A listing starts to wait when a visit finds its number still hidden, or when its
+    card link first shows up, unless it was visited or registered before that run
+    began.  It waits through runs that do not visit it, until a visit finds the number
+    revealed, the listing gone or no number to reveal.
+
+    One row per run: ``worklist`` (waiting when it began), how many of those it
+    ``fetched`` and ``resolved``, the ``retries`` and ``new_links`` that joined, and
+    ``waiting`` after it.  Visits are combined per listing and run before the window,
+    which then holds one row per run of a listing at most.
     """
-    states = detail_log_states(spark, base, None).filter(F.col("id").isNotNull())
-    per_run_id = (
-        states.groupBy("run_id", "id")
+    visits = (
+        detail_log_states(spark, base, None)
+        .filter(F.col("id").isNotNull())
+        .groupBy("run_id", "id")
         .agg(
             F.bool_or("number_present").alias("present"),
-            F.bool_or("number_revealed").alias("revealed"),
-            F.bool_or("listing_gone").alias("gone"),
+            F.bool_or(F.col("number_revealed") | F.col("listing_gone")).alias("settled"),
+        )
+        .select(
+            "run_id",
+            detail_url(F.col("id")).alias("url"),
+            F.coalesce(F.col("present") & ~F.col("settled"), F.lit(False)).alias("waits"),
+            F.lit(True).alias("visited"),
         )
     )
-    retry = per_run_id.filter(F.col("present") & ~F.col("revealed") & ~F.col("gone")).select(
-        "run_id", detail_url(F.col("id")).alias("url"), F.lit("retry").alias("reason")
+    runs = crawl_runs(spark, base).select("run_id", "started_at")
+    known = registry(spark, base).groupBy("url").agg(F.min("registered_at").alias("registered_at"))
+    links = (
+        cards(search_pages(spark, base))
+        .filter(F.col("href").isNotNull())
+        .groupBy(card_link(F.col("href")).alias("url"))
+        .agg(F.min("run_id").alias("run_id"))
+        .join(runs, "run_id")
+        .join(known, "url", "left")
+        .filter(F.col("registered_at").isNull() | (F.col("registered_at") >= F.col("started_at")))
+        .select("run_id", "url", F.lit(True).alias("waits"), F.lit(False).alias("visited"))
     )
-    links = cards(search_pages(spark, base)).filter(F.col("href").isNotNull()).select(
-        "run_id", card_link(F.col("href")).alias("url")
-    ).distinct()
-    first_link_run = links.groupBy("url").agg(F.min("run_id").alias("first_run"))
-    known = registry(spark, base).select("url")
-    new = (
-        links.join(first_link_run, "url")
-        .filter(F.col("run_id") == F.col("first_run"))
-        .join(known, "url", "left_anti")
-        .select("run_id", "url", F.lit("new").alias("reason"))
+    listing = Window.partitionBy("url")
+    first_visit = F.min(F.when(F.col("visited"), F.col("run_id"))).over(listing)
+    events = (
+        visits.unionByName(links)
+        .withColumn("first_visit", first_visit)
+        .filter(F.col("visited") | F.col("first_visit").isNull() | (F.col("first_visit") > F.col("run_id")))
+        .withColumn("waited", F.coalesce(F.lag("waits").over(listing.orderBy("run_id")), F.lit(False)))
     )
-    work = retry.unionByName(new).groupBy("run_id", "url").agg(F.min("reason").alias("reason"))
-    # Each run's successor in the run table (one row per run: a small window), so
-    # gaps in run ids do not break the pairing.
-    successor = crawl_runs(spark, base).select(
-        "run_id", F.lead("run_id").over(Window.orderBy("run_id")).alias("next_run")
+    waited, waits, visited = F.col("waited"), F.col("waits"), F.col("visited")
+    steps = events.groupBy("run_id").agg(
+        F.count_if(waited & visited).alias("fetched"),
+        F.count_if(waited & ~waits).alias("resolved"),
+        F.count_if(~waited & waits & visited).alias("retries"),
+        F.count_if(~visited).alias("new_links"),
     )
-    visits = per_run_id.select(
-        F.col("run_id").alias("next_run"),
-        detail_url(F.col("id")).alias("url"),
-        (F.col("revealed") | F.col("gone")).alias("resolved"),
-    ).join(successor, "next_run").select("run_id", "url", "resolved")
-    j = work.join(visits, ["run_id", "url"], "left")
-    return (
-        j.groupBy("run_id")
-        .agg(
-            F.count("*").alias("worklist"),
-            F.count_if(F.col("reason") == "retry").alias("retries"),
-            F.count_if(F.col("reason") == "new").alias("new_links"),
-            F.count_if(F.col("resolved").isNotNull()).alias("fetched_next_run"),
-            F.count_if(F.coalesce(F.col("resolved"), F.lit(False))).alias("resolved_next_run"),
-        )
-        .withColumn("waiting", F.col("worklist") - F.col("resolved_next_run"))
+    # One row per run from here on.
+    counted = runs.select("run_id").join(steps, "run_id", "full").na.fill(0)
+    so_far = Window.orderBy("run_id").rowsBetween(Window.unboundedPreceding, 0)
+    joined = F.col("retries") + F.col("new_links") - F.col("resolved")
+    return counted.withColumn("waiting", F.sum(joined).over(so_far)).select(
+        "run_id", (F.col("waiting") - joined).alias("worklist"), "fetched", "resolved", "retries", "new_links", "waiting"
     )

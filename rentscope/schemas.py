@@ -61,12 +61,6 @@ PROPERTY_STRING_COLUMNS = (
     "view description reference_id updated_at tender_document operational_cost"
 ).split()
 
-# Document fields that are known and deliberately not stored.
-IGNORED_PROPERTY_FIELDS = (
-    "stripped_photos photo_url rank has_rank rank_sum photos parking_price links "
-    "area_prices street_number street_number_coordinates"
-).split()
-
 # Document fields that feed the related tables rather than the property row.
 CHILD_DOCUMENT_FIELDS = (
     "property seller labels heating_types prices parking utility_costs contact_phone_numbers"

@@ -16,6 +16,7 @@ FETCH_LOG = "fetch_log"
 COUNT_RESULTS = "count_results"
 URL_REGISTRY = "url_registry"
 SELLER_STORE = "seller_store"
+SELLER_VERSIONS = "seller_versions"
 CRAWL_RUNS = "crawl_runs"
 START_URLS = "start_urls"
 COLUMN_SPECS = "column_specs"

@@ -18,6 +18,7 @@ TABLES = (
     "count_results",
     "url_registry",
     "seller_store",
+    "seller_versions",
     "crawl_runs",
     "start_urls",
     "column_specs",

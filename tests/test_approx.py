@@ -25,7 +25,7 @@ def test_approx_weekly_listings_within_error(spark, data_dir):
 
 def test_approx_rent_quantiles_rank_error(spark, data_dir):
     base = str(data_dir / "sf0.01")
-    d = latest_documents(spark, base)
+    d = latest_documents(spark, base, ("type", "locationId", "prices"))
     p = first_price()
     amounts = defaultdict(list)
     for r in (

@@ -10,6 +10,7 @@ from rentscope.catalog import queries
 from rentscope.plans import jobs, worklists
 from rentscope.plans.drift import SchemaDriftError
 from rentscope.sources import store
+from rentscope.streaming import jobs as streams
 
 
 def _rows(df):
@@ -205,3 +206,25 @@ def test_command_line_runs_the_collection_job(spark, data_dir, tmp_path, capsys)
         main(["--tables", base, "--collect-into", str(out), "--version", "1"])
     assert store.latest_version(spark, str(out / "worklist")) == 1
     assert spark.read.parquet(str(out / "run_metrics")).count() == 1
+
+
+def test_writing_a_run_again_adds_no_rows(spark, small, tmp_path):
+    def written():
+        jobs.write_result_records(spark, small, f"{tmp_path}/records")
+        jobs.write_detail_states(spark, small, str(tmp_path), n=3)
+        folders = ("records", "detail_states", "quarantine/detail_urls")
+        return [spark.read.parquet(f"{tmp_path}/{f}").count() for f in folders if any((tmp_path / f).glob("*=*"))]
+
+    first = written()
+    assert first[0] == queries()["record_result_lists"](spark, small).count()
+    assert written() == first
+
+
+def test_streamed_links_join_the_registry_once(spark, small):
+    paths = streams.StreamPaths.fresh(spark, "links")
+    streams.start_register_links(spark, small, paths).awaitTermination()
+    links = streams.read_register_links(spark, paths).count()
+    known = spark.read.parquet(f"{small}/url_registry.parquet").count()
+    for _ in range(2):
+        registry = spark.read.parquet(streams.write_registry(spark, small, paths))
+        assert registry.count() == registry.select("url").distinct().count() == known + links

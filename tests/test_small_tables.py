@@ -260,21 +260,31 @@ def test_latest_per_key_survives_a_hot_key(spark):
     assert df.groupBy("k").agg(F.max("t")).count() == 2
 
 
-def test_recollection_loop_follows_the_next_run_across_a_gap(spark, tmp_tables):
+def test_recollection_loop_keeps_a_listing_waiting_until_a_visit_settles_it(spark, tmp_tables):
     u = "https://flats.example/"
     start = u + "lista/kiado+lakas"
     runs = [
-        {"run_id": 1, "started_at": ts(1, 1), "finished_at": ts(1, 5), "status": "done"},
-        {"run_id": 3, "started_at": ts(3, 1), "finished_at": None, "status": "running"},
+        {"run_id": r, "started_at": ts(r, 1), "finished_at": ts(r, 5), "status": "done"} for r in (1, 3, 4, 5)
     ]
+    # Made-up pages: 10 hides its number, then shows it; 20 is new in run 1 and visited in run 5 only;
+    # 30 was registered before run 1, 40 only after it.
+    found = [card(f"/{i}?pos=1", {"id": i, "rank": 1}) for i in (20, 30, 40)]
     rows = [
         page(1, "detail_log", 1, u + "10", phone_page("%number%"), 1),
-        page(2, "search", 1, start, search_envelope(card("/20?pos=1", {"id": 20, "rank": 1})), 1),
+        page(2, "search", 1, start, search_envelope("".join(found)), 1),
         page(3, "detail_log", 3, u + "10", phone_page("+36 1 333 3333"), 3),
+        page(4, "detail_log", 5, u + "20", phone_page("+36 1 333 3334"), 5),
+        page(5, "detail_log", 5, u + "40", phone_page("%number%"), 5),
+    ]
+    registry = [
+        {"url": u + "30", "handler": "detail_log", "registered_at": ts(1, 0), "last_run_id": None},
+        {"url": u + "40", "handler": "detail_log", "registered_at": ts(1, 2), "last_run_id": None},
     ]
-    registry = [{"url": u + "99", "handler": "detail_log", "registered_at": ts(1, 0), "last_run_id": None}]
     base = tmp_tables(page_log=rows, crawl_runs=runs, url_registry=registry)
-    out = {r.run_id: r for r in worklists.recollection_loop(spark, base).collect()}
-    first = out[1]
-    assert (first.worklist, first.retries, first.new_links) == (2, 1, 1)
-    assert (first.fetched_next_run, first.resolved_next_run, first.waiting) == (1, 1, 1)
+    out = [tuple(r) for r in worklists.recollection_loop(spark, base).orderBy("run_id").collect()]
+    assert out == [  # run, worklist, fetched, resolved, retries, new links, waiting
+        (1, 0, 0, 0, 1, 2, 3),
+        (3, 3, 1, 1, 0, 0, 2),
+        (4, 2, 0, 0, 0, 0, 2),
+        (5, 2, 2, 1, 0, 0, 1),
+    ]
