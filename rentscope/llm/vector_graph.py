@@ -8,12 +8,14 @@
    its shards are united.
 4. Over the united lists, each node is looked up from its shard's medoid by a greedy beam
    search, which then expands through everything within range.
-5. Pairs are verified by their cosine in double precision.  A pair that two shards find
-   counts in one of them only.
+5. A node is the same in all its shards, so what the searches link grows together across
+   shards into groups.  Two members of a large group often have no shard in common.
+   Therefore all members of a group are compared, large groups in pairs of blocks, by
+   their cosine in double precision.
 6. A sample of nodes is compared with all nodes.  While too few of its links were found,
    the search runs again with a wider beam and more overlap.
 
-Shards hand on counts and the edges of a spanning forest, never all pairs.
+Shards and blocks hand on counts and the edges of a spanning forest, never all pairs.
 """
 
 from __future__ import annotations
@@ -31,6 +33,7 @@ from rentscope.llm import grouping, store
 
 DEGREE = 24
 NEAR, RANDOM = 48, 16
+BLOCK = 8192
 
 
 def _vectors(column: pa.Array) -> np.ndarray:
@@ -71,6 +74,8 @@ def _assigned(points: DataFrame, overlap: int, shard_size: int, most_centres: in
             for one in np.unique(space):
                 if int(one) in shared.value:
                     numbers, vectors = shared.value[int(one)]
+                    if len(numbers) <= overlap:  # every shard would hold the whole space, so one is enough
+                        numbers, vectors = numbers[:1], vectors[:1]
                     rows = np.flatnonzero(space == one)
                     close = _vectors(batch.column("embedding").take(pa.array(rows))) @ vectors.T
                     best = np.argsort(-close, axis=1, kind="stable")[:, :overlap]
@@ -175,7 +180,7 @@ def _joined(labels: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def _search(points: DataFrame, least: float, beam: int) -> DataFrame:
-    """Per node and shard: links (other vectors, copies counted) and root, a node linked to it."""
+    """Per node and shard: root, a node of the shard that links lead to."""
     members = points.select("*", F.explode("shards").alias("shard")).withColumn("cell", F.xxhash64("space", "shard"))
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -201,28 +206,57 @@ def _search(points: DataFrame, least: float, beam: int) -> DataFrame:
                 part = rows.slice(a, b - a)
                 part = part.take(pc.sort_indices(part.column("node")))
                 ids, x = part.column("node").to_numpy(), _vectors(part.column("embedding"))
-                near, copies = _local(part.column("lists"), ids), part.column("copies").to_numpy()
-                shard = part.column("shard")[0].as_py()
-                shards = np.array(part.column("shards").to_pylist())
-                links, labels = np.zeros(len(ids), np.int64), np.arange(len(ids))
+                near, labels = _local(part.column("lists"), ids), np.arange(len(ids))
                 for at in range(0, len(ids), 256):
                     asked = np.arange(at, min(len(ids), at + 256))
-                    who, what = in_range(x, near, asked, least, beam)
-                    who = asked[who]
-                    labels = _joined(labels, who, what)
-                    common = (shards[who][:, :, None] == shards[what][:, None, :]).any(2)
-                    first = np.where(common, shards[who], np.iinfo(np.int32).max).min(1)
-                    mine = (first == shard) & (who != what)
-                    np.add.at(links, who[mine], copies[what[mine]])
-                yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(links), pa.array(ids[labels])], ["node", "links", "root"])
+                    who, what = in_range(x, near, asked, least, min(beam, len(ids)))
+                    labels = _joined(labels, asked[who], what)
+                yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(ids[labels])], ["node", "root"])
 
     held = members.join(lists, "node", "left").withColumn("lists", F.coalesce("lists", F.array().cast("array<bigint>")))
-    cells = grouping.by_cell(held.select("cell", "node", "embedding", "copies", "shard", "shards", "lists"))
-    return cells.mapInArrow(search, "node bigint, links bigint, root bigint")
+    cells = grouping.by_cell(held.select("cell", "node", "embedding", "lists"))
+    return cells.mapInArrow(search, "node bigint, root bigint")
+
+
+def _compared(members: DataFrame, least: float, block: int) -> DataFrame:
+    """Links within groups, from all pairs of ``members`` (node, group, embedding, copies) of a group.
+
+    Per node and pair of blocks: links (other vectors, copies counted) and root, a node that links lead to.
+    """
+    large = members.groupBy("group").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks")).filter("blocks > 1")
+    dealt = members.join(large, "group", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+    dealt = dealt.withColumn("block", F.pmod(F.xxhash64("node", F.lit(1)), "blocks").cast("int"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    cell = F.xxhash64("group", F.least("block", "other"), F.greatest("block", "other"))
+    # Where two blocks meet, their sides are -1 and 1; a block that meets itself has side 0.
+    side = F.signum(F.col("block") - F.col("other")).cast("int")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, starts in grouping.runs(batches, "cell"):
+            ids, sides = rows.column("node").to_numpy(), rows.column("side").to_numpy()
+            copies = rows.column("copies").to_numpy().astype(np.float64)
+            links, roots = np.zeros(len(ids), np.int64), ids.copy()
+            for a, b in zip(starts[:-1], starts[1:], strict=True):
+                x, labels = _vectors(rows.column("embedding")[a:b]), np.arange(b - a)
+                for at in range(0, b - a, 256):
+                    mine = np.arange(at, min(b - a, at + 256))
+                    near = (x[mine] @ x.T >= least) & (sides[a:b][mine, None] == -sides[a:b])
+                    near[np.arange(len(mine)), mine] = False
+                    links[a + mine] = near @ copies[a:b]
+                    who, what = np.nonzero(near & (labels[mine, None] != labels))
+                    labels = _joined(labels, mine[who], what)
+                roots[a:b] = ids[a:b][labels]
+            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(links), pa.array(roots)], ["node", "links", "root"])
+
+    cells = grouping.by_cell(dealt.select(cell.alias("cell"), side.alias("side"), "node", "embedding", "copies"))
+    return cells.mapInArrow(compare, "node bigint, links bigint, root bigint")
 
 
 def audited_recall(points: DataFrame, found: DataFrame, least: float, size: int) -> float:
-    """Share of the links of ``size`` sampled nodes that ``found`` holds, by comparison with all nodes."""
+    """Share of the links of ``size`` sampled nodes that ``found`` holds, by comparison with all nodes.
+
+    Taken over all links and as the mean over nodes, whichever is less: a large group does not hide lost pairs.
+    """
     sample = points.orderBy(F.xxhash64("node", F.lit(1))).limit(size).select("node", "space", "embedding").toArrow().combine_chunks()
     if not sample.num_rows:
         return 1.0
@@ -242,8 +276,9 @@ def audited_recall(points: DataFrame, found: DataFrame, least: float, size: int)
 
     true = points.select("node", "space", "embedding", "copies").mapInArrow(count, "node bigint, wanted bigint")
     true = true.groupBy("node").agg(F.sum("wanted").alias("wanted")).filter("wanted > 0")
-    both = true.join(found, "node").agg(F.sum(F.least("wanted", "links")), F.sum("wanted")).first()
-    return both[0] / both[1] if both[1] else 1.0
+    held = F.least("wanted", F.coalesce("links", F.lit(0)))
+    shares = true.join(found, "node", "left").agg(F.sum(held) / F.sum("wanted"), F.avg(held / F.col("wanted"))).first()
+    return 1.0 if shares[0] is None else min(shares)
 
 
 def near_duplicates(
@@ -255,26 +290,35 @@ def near_duplicates(
     shard_size: int = 2000,
     most_centres: int = 4096,
     audit: int = 400,
+    block: int = BLOCK,
 ) -> DataFrame:
     """One row per row of ``vectors`` (vec_id, embedding, label): vec_id, n_links, component_id, kept, audited_recall.
 
     Vectors of one label are linked at a cosine of ``least`` or more.  Null, zero and
     non-finite vectors and those without a label link with nothing; so do null ids to
     components: ``component_id`` is the smallest vec_id reachable, the own one included.
+    Raises an error if not even shards that hold everything give the wanted ``recall``.
     """
     points = store.kept(nodes(vectors), "vector-nodes")
-    for _ in range(3):
+    while True:
         assigned = store.kept(_assigned(points, overlap, shard_size, most_centres), "vector-shards")
-        parts = store.kept(_search(assigned, least, beam), "vector-links")
+        groups = grouping.components(_search(assigned, least, beam).toDF("a", "b"), "vector-groups")
+        # Roots belong to their groups, nodes without links to none.
+        groups = groups.union(groups.select("root", "root").distinct()).toDF("node", "group")
+        members = points.join(groups, "node")
+        parts = store.kept(_compared(members, least, block), "vector-links")
         found = parts.groupBy("node").agg(F.sum("links").alias("links"))
         share = audited_recall(points, found, least, audit)
         if share >= recall:
             break
-        beam, overlap = 2 * beam, overlap + 2
+        if overlap >= most_centres:
+            raise RuntimeError(f"only {share:.3f} of the sampled links were found, {recall} are wanted")
+        beam, overlap = 2 * beam, 2 * overlap
     roots = grouping.components(parts.select(F.col("node").alias("a"), F.col("root").alias("b")), "vector-components")
     keyed = vectors.select("vec_id", node_of().alias("node"))
-    known = points.select("node", "copies").join(found, "node").join(roots, "node", "left")
-    known = store.kept(known.select("node", "copies", "links", F.coalesce("root", "node").alias("root")), "vector-roots")
+    known = points.select("node", "copies").join(found, "node", "left").join(roots, "node", "left")
+    links = F.coalesce("links", F.lit(0)).alias("links")
+    known = store.kept(known.select("node", "copies", links, F.coalesce("root", "node").alias("root")), "vector-roots")
     placed = keyed.join(known, "node", "left")
     least_id = placed.filter("root is not null").groupBy("root").agg(F.min("vec_id").alias("first"))
     component = F.coalesce("first", "vec_id")

@@ -97,6 +97,24 @@ def test_vector_links_equal_all_pairs(spark):
     assert all(found[i].n_links == 0 and found[i].component_id == i for i, _, _ in bad)
 
 
+def test_links_of_a_group_over_many_shards_are_complete(spark):
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=16) + rng.normal(size=(600, 16)) * 0.15
+    rows = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(x)], "vec_id bigint, embedding array<double>, label int")
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    want = ((unit @ unit.T >= 0.93).sum(1) - 1).tolist()
+    found = vector_graph.near_duplicates(rows, shard_size=15, block=250).orderBy("vec_id").collect()
+    assert [r.n_links for r in found] == want
+
+
+def test_vector_search_goes_on_until_the_recall_is_reached(spark, monkeypatch):
+    shares = iter([0.1, 0.2, 0.3, 0.95])
+    monkeypatch.setattr(vector_graph, "audited_recall", lambda *_: next(shares))
+    rows = spark.createDataFrame([(1, [1.0, 0.0], 1), (2, [1.0, 0.1], 1)], "vec_id bigint, embedding array<double>, label int")
+    found = vector_graph.near_duplicates(rows).collect()
+    assert [(r.n_links, r.component_id, r.audited_recall) for r in found] == [(1, 1, 0.95)] * 2
+
+
 def test_word_hashes_ignore_case_and_symbols():
     words, rows = decontaminate.word_hashes(pa.array(["One, TWO!", None, "two one"]))
     assert rows.tolist() == [0, 2, 2, 4] and words[:2].tolist() == words[:1:-1].tolist()
