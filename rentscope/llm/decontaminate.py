@@ -8,8 +8,8 @@ Case and punctuation do not count.  Edit distance is searched through Hamming di
   walks show mostly the same words (the embedding of Chakraborty, Goldenberg and Koucky).
 - A few places of the walk, drawn at random, make a key.  Windows of the documents, as
   long as the items, that share a key with an item are candidates.
-- Keys are drawn again with new walks until edited copies of the items themselves are
-  found with the wanted recall.
+- Keys are drawn again with new walks, for each item until several hundred edited copies
+  of it are found with the wanted recall.
 - Every candidate is verified by its exact edit distance.
 
 An edit breaks two pairs of neighbouring words at most, so windows with too few word pairs
@@ -34,6 +34,8 @@ BLOCK_BYTES = 8_000_000
 SAMPLED = 3
 STEPS = 64
 PAIRS = 1 << 20
+COPIES = 500
+MOST_KEYS = 1000
 
 MATCHES = "doc_id bigint, item_id bigint, distance int, first_word bigint"
 _ARROW = pa.schema({"doc_id": pa.int64(), "item_id": pa.int64(), "distance": pa.int32(), "first_word": pa.int64()})
@@ -99,26 +101,42 @@ class ItemClass:
         self.steps = min(STEPS, max(SAMPLED, int(1.6 * self.least)))
         padded = np.pad(self.words, ((0, 0), (0, STEPS + 1)))
         starts = np.arange(len(padded)) * padded.shape[1]
-        edited = self._edited(np.random.default_rng(5))
-        begins = np.arange(len(edited)) * edited.shape[1]
-        found = np.zeros(len(edited), bool)
-        while found.mean() < self.recall and len(self.keys) < 60:
-            keys = walk_keys(padded.ravel(), starts, self.steps, len(self.keys))
-            found |= walk_keys(edited.ravel(), begins, self.steps, len(self.keys)) == np.tile(keys, len(edited) // len(keys))
+        rng = np.random.default_rng(5)
+        needed = [self._keys_needed(padded.ravel(), starts, np.arange(len(starts))[at : at + 64], rng) for at in range(0, len(starts), 64)]
+        needed = np.concatenate(needed)
+        for repetition in range(needed.max()):
+            some = np.flatnonzero(needed > repetition)
+            keys = walk_keys(padded.ravel(), starts[some], self.steps, repetition)
             order = np.argsort(keys, kind="stable")
-            self.keys.append((keys[order], order))
-
-    def _edited(self, rng: np.random.Generator, copies: int = 5) -> np.ndarray:
-        """Copies of the items with as many random edits as are allowed, each followed by other text."""
+            self.keys.append((keys[order], some[order]))
+
+    def _keys_needed(self, words: np.ndarray, starts: np.ndarray, items: np.ndarray, rng: np.random.Generator) -> np.ndarray:
+        """How many keys each of ``items`` takes until its edited copies are found with the wanted recall."""
+        edited = np.concatenate([self._edited(item, rng) for item in items])
+        begins, owner = np.arange(len(edited)) * edited.shape[1], np.repeat(np.arange(len(items)), COPIES)
+        missing, needed = np.arange(len(edited)), np.zeros(len(items), np.int64)
+        for repetition in range(MOST_KEYS):
+            lacking = np.bincount(owner[missing], minlength=len(items)) > (1 - self.recall) * COPIES
+            if not lacking.any():
+                return needed
+            needed[lacking] += 1
+            missing = missing[lacking[owner[missing]]]
+            keys = walk_keys(words, starts[items], self.steps, repetition)
+            found = walk_keys(edited.ravel(), begins[missing], self.steps, repetition) == keys[owner[missing]]
+            missing = missing[~found]
+        raise RuntimeError(f"{MOST_KEYS} keys do not find {self.recall:.0%} of the edited copies of item {self.ids[items[lacking][0]]}")
+
+    def _edited(self, item: int, rng: np.random.Generator) -> np.ndarray:
+        """Copies of an item with as many random edits as are allowed, each followed by other text."""
+        length = self.lengths[item]
         width = int(self.lengths.max() * (1 + self.edits)) + STEPS + 2
-        out = rng.integers(1 << 63, size=(copies * len(self.words), width), dtype=np.uint64)
-        for k in range(len(out)):
-            item = k % len(self.words)
-            words = self.words[item, : self.lengths[item]].tolist()
-            for _ in range(int(self.edits * len(words))):
-                at, kind = int(rng.integers(len(words))), rng.integers(3)
-                words[at : at + (kind != 0)] = [] if kind == 1 else [int(rng.integers(1 << 63))]
-            out[k, : len(words)] = words
+        out = rng.integers(1 << 63, size=(COPIES, width), dtype=np.uint64)
+        changed = rng.random((COPIES, length)).argsort(1) < int(self.edits * length)
+        # A word stays (3), stays behind a new one (0), goes (1) or is replaced (2).
+        kind = np.where(changed, rng.integers(3, size=changed.shape), 3)
+        ends = np.cumsum(np.array([2, 0, 1, 1])[kind], axis=1)
+        row, place = np.nonzero((kind == 0) | (kind == 3))
+        out[row, ends[row, place] - 1] = self.words[item, place]
         return out
 
     def candidates(self, words: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -74,6 +74,20 @@ def test_edited_benchmark_items_are_found(spark, odd):
     assert decontaminate.matches(docs, items.limit(0)).count() == 0
 
 
+def test_edited_copies_of_a_lone_item_are_found():
+    rng, shares = np.random.default_rng(6), []
+    for k in range(12):
+        words, copies = [f"lone{k}x{i}" for i in range(50)], []
+        for n in range(200):
+            copy = list(words)
+            for at in rng.choice(50, 10, replace=False):
+                copy[at] = ["", f"new{n}x{at}", f"new{n}x{at} {copy[at]}"][rng.integers(3)]
+            copies.append(" ".join(copy))
+        alone = decontaminate.Items([k], [" ".join(words)], 0.2, 0.98, 8)
+        shares.append(len({int(t) for text, *_ in alone.find(pa.array(copies)) for t in text}) / 200)
+    assert np.mean(shares) >= 0.975 and min(shares) >= 0.94
+
+
 def test_edit_distance_ends_anywhere():
     item, window = np.array([[1, 2, 3, 4]], np.uint64), np.array([[9, 1, 2, 4, 9, 9]], np.uint64)
     assert decontaminate.distances(item, np.array([4]), window).tolist() == [1]
