@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentscope.llm import decontaminate, packing, quality, simhash, substring_dedup, token_files, toxicity, vector_graph
+from rentscope.llm import curve_search, decontaminate, divergence, packing, quality, simhash, substring_dedup
+from rentscope.llm import token_files, toxicity, vector_graph
 from rentscope.llm.folds import fold
 from rentscope.llm.tokens import tokenizer_file
 
@@ -74,3 +75,14 @@ def benchmark_matches(spark: SparkSession, tables: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, tables: str) -> DataFrame:
     """Embeddings of one label with a cosine of 0.93 or more, as links and components."""
     return vector_graph.near_duplicates(_table(spark, tables, "embeddings"), least=0.93)
+
+
+def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten nearest other embeddings of every hundredth one."""
+    vectors = _table(spark, tables, "embeddings").select("vec_id", "embedding")
+    return curve_search.nearest(vectors, vectors.filter("vec_id % 100 = 0"), k=10)
+
+
+def source_divergence(spark: SparkSession, tables: str) -> DataFrame:
+    """How far the sources of each language are apart, and the terms that set each one off."""
+    return divergence.divergence(_table(spark, tables, "documents"), least_docs=10, k=10)

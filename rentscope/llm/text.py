@@ -61,6 +61,8 @@ def _lookup(members: bytes) -> np.ndarray:
 SPACES = _lookup(WHITE_SPACE)
 # Everything in ASCII but letters and digits; bytes of longer characters count as letters.
 NOT_LETTERS = _lookup(bytes(c for c in range(128) if not chr(c).isalnum()))
+# The same, but digits also end a word.
+NOT_ALPHABETIC = _lookup(bytes(c for c in range(128) if not chr(c).isalpha()))
 
 
 def words(raw: np.ndarray, bounds: np.ndarray, between: np.ndarray = SPACES) -> Words:
