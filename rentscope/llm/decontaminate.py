@@ -6,21 +6,26 @@ Case and punctuation do not count.  Edit distance is searched through Hamming di
 - A random walk reads a word sequence and at every step, by a random bit of the word,
   moves on or stays.  Two sequences a few edits apart fall back into step soon, so their
   walks show mostly the same words (the embedding of Chakraborty, Goldenberg and Koucky).
-- A few places of the walk, drawn at random, make a key.  Windows of the documents, as
-  long as the items, that share a key with an item are candidates.
+- A few places of the walk, drawn at random, make a key.  An edited copy goes out of step for
+  good sooner or later, so walks begin at several places all over an item.  Windows of the
+  documents, as long as the items, that share a key with an item there are candidates.
 - Keys are drawn again with new walks, for each item until several hundred edited copies
-  of it are found with the wanted recall.
+  of it are found with the wanted recall, whether edits are spread out or in one block.
 - Every candidate is verified by its exact edit distance.
 
 An edit breaks two pairs of neighbouring words at most, so windows with too few word pairs
-of the items cannot be that close and are passed over.
-Items go to the tasks in blocks of bounded size, however many there are.
+of the items cannot be that close and are passed over.  Items of few words are looked up
+as they are, without edits.
+
+Tasks prepare the items in blocks of bounded size and write them to the shared folder, where
+the tasks that search the documents read them.
 """
 
 from __future__ import annotations
 
+import pickle
+import uuid
 from collections.abc import Iterator
-from dataclasses import dataclass, field
 from functools import reduce
 
 import numpy as np
@@ -28,11 +33,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rentscope.llm import grouping, store
 from rentscope.llm import text as T
 
 BLOCK_BYTES = 8_000_000
 SAMPLED = 3
 STEPS = 64
+PLACES = 8
 PAIRS = 1 << 20
 COPIES = 500
 MOST_KEYS = 1000
@@ -82,66 +89,74 @@ def distances(items: np.ndarray, lengths: np.ndarray, windows: np.ndarray) -> np
     return out
 
 
-@dataclass
 class ItemClass:
     """Items of like length and the keys of their walks."""
 
-    ids: np.ndarray
-    lengths: np.ndarray
-    words: np.ndarray  # one row per item, padded with 0
-    edits: float
-    recall: float
-    keys: list[tuple[np.ndarray, np.ndarray]] = field(default_factory=list)
-
-    def __post_init__(self) -> None:
-        self.least = int(self.lengths.min())
+    def __init__(self, ids: np.ndarray, lengths: np.ndarray, words: np.ndarray, edits: float, recall: float):
+        """``words`` has one row per item, padded with 0."""
+        self.ids, self.lengths, self.words, self.edits, self.recall = ids, lengths, words, edits, recall
+        self.least, self.most = int(lengths.min()), int(lengths.max())
         self.known = np.zeros(PAIRS, bool)
-        within = np.arange(1, self.words.shape[1]) < self.lengths[:, None]
-        self.known[word_pairs(self.words)[within]] = True
+        within = np.arange(1, words.shape[1]) < lengths[:, None]
+        self.known[word_pairs(words)[within]] = True
         self.steps = min(STEPS, max(SAMPLED, int(1.6 * self.least)))
-        padded = np.pad(self.words, ((0, 0), (0, STEPS + 1)))
-        starts = np.arange(len(padded)) * padded.shape[1]
+        span = self.steps * 5 // 8  # words that a walk mostly stays within
+        places = min(PLACES, max(1, self.least // span))
+        # Where walks begin, one row per item: evenly from its first word to the last that leaves room for a walk.
+        self.places = np.maximum(lengths[:, None] - span, 0) * np.arange(places) // max(1, places - 1)
+        padded = np.pad(words, ((0, 0), (0, STEPS + 1)))
+        begins = np.arange(len(padded))[:, None] * padded.shape[1] + self.places
         rng = np.random.default_rng(5)
-        needed = [self._keys_needed(padded.ravel(), starts, np.arange(len(starts))[at : at + 64], rng) for at in range(0, len(starts), 64)]
-        needed = np.concatenate(needed)
+        needed = np.array([self._keys_needed(padded.ravel(), begins[i], i, rng) for i in range(len(ids))])
+        self.keys = []
         for repetition in range(needed.max()):
             some = np.flatnonzero(needed > repetition)
-            keys = walk_keys(padded.ravel(), starts[some], self.steps, repetition)
+            keys = walk_keys(padded.ravel(), begins[some].ravel(), self.steps, repetition)
             order = np.argsort(keys, kind="stable")
-            self.keys.append((keys[order], some[order]))
-
-    def _keys_needed(self, words: np.ndarray, starts: np.ndarray, items: np.ndarray, rng: np.random.Generator) -> np.ndarray:
-        """How many keys each of ``items`` takes until its edited copies are found with the wanted recall."""
-        edited = np.concatenate([self._edited(item, rng) for item in items])
-        begins, owner = np.arange(len(edited)) * edited.shape[1], np.repeat(np.arange(len(items)), COPIES)
-        missing, needed = np.arange(len(edited)), np.zeros(len(items), np.int64)
+            # Entries number the places of all items, one item behind the other.
+            entries = (some[:, None] * places + np.arange(places)).ravel()
+            self.keys.append((keys[order], entries[order]))
+
+    def _keys_needed(self, words: np.ndarray, begins: np.ndarray, item: int, rng: np.random.Generator) -> int:
+        """How many keys an item takes until its edited copies are found with the wanted recall."""
+        copies = self._edited(item, rng)
+        starts = np.arange(COPIES * len(begins)).reshape(COPIES, -1) * copies.shape[-1]
+        missing = np.arange(COPIES)
         for repetition in range(MOST_KEYS):
-            lacking = np.bincount(owner[missing], minlength=len(items)) > (1 - self.recall) * COPIES
-            if not lacking.any():
-                return needed
-            needed[lacking] += 1
-            missing = missing[lacking[owner[missing]]]
-            keys = walk_keys(words, starts[items], self.steps, repetition)
-            found = walk_keys(edited.ravel(), begins[missing], self.steps, repetition) == keys[owner[missing]]
-            missing = missing[~found]
-        raise RuntimeError(f"{MOST_KEYS} keys do not find {self.recall:.0%} of the edited copies of item {self.ids[items[lacking][0]]}")
+            if len(missing) <= (1 - self.recall) * COPIES:
+                return repetition
+            wanted = walk_keys(words, begins, self.steps, repetition)
+            mine = walk_keys(copies.ravel(), starts[missing].ravel(), self.steps, repetition)
+            missing = missing[~(mine.reshape(len(missing), -1) == wanted).any(1)]
+        raise RuntimeError(f"{MOST_KEYS} keys do not find {self.recall:.0%} of the edited copies of item {self.ids[item]}")
 
     def _edited(self, item: int, rng: np.random.Generator) -> np.ndarray:
-        """Copies of an item with as many random edits as are allowed, each followed by other text."""
-        length = self.lengths[item]
-        width = int(self.lengths.max() * (1 + self.edits)) + STEPS + 2
-        out = rng.integers(1 << 63, size=(COPIES, width), dtype=np.uint64)
-        changed = rng.random((COPIES, length)).argsort(1) < int(self.edits * length)
+        """The words behind each place of an item in copies with as many random edits as are allowed.
+
+        In every second copy the edits are spread out, in the others they follow each other.
+        """
+        length, places = int(self.lengths[item]), self.places[item]
+        edits, width = int(self.edits * length), STEPS + 2
+        behind = places[:, None] + np.arange(width)
+        inside = behind < length
+        changed = np.zeros((COPIES, *behind.shape), bool)
+        for copy in range(0, COPIES, 2):
+            spread = np.zeros(length, bool)
+            spread[rng.choice(length, edits, replace=False)] = True
+            changed[copy] = spread[np.minimum(behind, length - 1)]
+        first = rng.integers(length - edits + 1, size=COPIES // 2)[:, None, None]
+        changed[1::2] = (behind >= first) & (behind < first + edits)
+        out = rng.integers(1 << 63, size=changed.shape, dtype=np.uint64)
         # A word stays (3), stays behind a new one (0), goes (1) or is replaced (2).
         kind = np.where(changed, rng.integers(3, size=changed.shape), 3)
-        ends = np.cumsum(np.array([2, 0, 1, 1])[kind], axis=1)
-        row, place = np.nonzero((kind == 0) | (kind == 3))
-        out[row, ends[row, place] - 1] = self.words[item, place]
+        ends = np.cumsum(np.array([2, 0, 1, 1])[kind], axis=2)
+        copy, place, word = np.nonzero(((kind == 0) | (kind == 3)) & inside & (ends <= width))
+        out[copy, place, ends[copy, place, word] - 1] = self.words[item, behind[place, word]]
         return out
 
-    def candidates(self, words: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Places and items that share a key, for windows at ``starts``."""
-        places, items = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    def candidates(self, words: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Places that share a key with an item, how far behind its start that is, and the item."""
+        places, entries = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         for repetition, (keys, order) in enumerate(self.keys):
             mine = walk_keys(words, starts, self.steps, repetition)
             low, high = np.searchsorted(keys, mine), np.searchsorted(keys, mine, side="right")
@@ -149,47 +164,86 @@ class ItemClass:
             each = (high - low)[hits]
             offset = np.arange(each.sum()) - np.repeat(np.cumsum(each) - each, each)
             places.append(np.repeat(starts[hits], each))
-            items.append(order[np.repeat(low[hits], each) + offset])
-        return np.concatenate(places), np.concatenate(items)
+            entries.append(order[np.repeat(low[hits], each) + offset])
+        entries = np.concatenate(entries)
+        return np.concatenate(places), self.places.ravel()[entries], entries // self.places.shape[1]
+
+
+class ShortItems:
+    """Items of one length, too short for edits."""
+
+    def __init__(self, ids: np.ndarray, words: np.ndarray):
+        self.length = words.shape[1]
+        keys = self._keys(words.ravel(), np.arange(len(words)) * self.length)
+        order = np.argsort(keys, kind="stable")
+        self.ids, self.keys = ids[order], keys[order]
+
+    def _keys(self, words: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        key = np.zeros(len(starts), np.uint64)
+        for i in range(self.length):
+            key = T.mixed(key + words[starts + i])
+        return key
+
+    def find(self, words: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, ...]:
+        text = np.repeat(np.arange(len(rows) - 1), np.diff(rows))
+        starts = np.flatnonzero(np.arange(len(words)) + self.length <= rows[text + 1])
+        mine = self._keys(words, starts)
+        low, high = np.searchsorted(self.keys, mine), np.searchsorted(self.keys, mine, side="right")
+        each = high - low
+        item = np.arange(each.sum()) - np.repeat(np.cumsum(each) - each, each) + np.repeat(low, each)
+        place = np.repeat(starts, each)
+        return text[place], self.ids[item], np.zeros(len(item), np.int32), place - rows[text[place]]
 
 
 class Items:
     """A block of benchmark items, ready to be searched for."""
 
-    def __init__(self, ids: list[int], texts: list[str | None], edits: float, recall: float, least_words: int):
-        words, rows = word_hashes(pa.array(texts, pa.string()))
+    def __init__(self, ids: np.ndarray, texts: pa.Array, edits: float, recall: float, least_words: int):
+        words, rows = word_hashes(texts)
         self.edits = edits
         lengths = np.diff(rows)
         order = np.argsort(lengths, kind="stable")
-        order = order[lengths[order] >= least_words]
-        self.classes = []
+        order = order[lengths[order] > 0]
+        self.classes: list[ItemClass] = []
+        self.short: list[ShortItems] = []
         while len(order):
-            alike = order[lengths[order] <= 1.3 * lengths[order[0]]]
+            short = lengths[order[0]] < least_words
+            alike = order[lengths[order] <= (1 if short else 1.3) * lengths[order[0]]]
             order = order[len(alike) :]
             padded = np.zeros((len(alike), lengths[alike].max()), np.uint64)
             for k, i in enumerate(alike):
                 padded[k, : lengths[i]] = words[rows[i] : rows[i + 1]]
-            self.classes.append(ItemClass(np.array(ids)[alike], lengths[alike], padded, edits, recall))
+            if short:
+                self.short.append(ShortItems(ids[alike], padded))
+            else:
+                self.classes.append(ItemClass(ids[alike], lengths[alike], padded, edits, recall))
 
     def find(self, column: pa.Array) -> Iterator[tuple[np.ndarray, ...]]:
         """Text numbers, item ids, distances and first words of all verified matches."""
         words, rows = word_hashes(column)
         count = len(words)
+        for some in self.short:
+            yield some.find(words, rows)
         padded = np.concatenate([words, np.zeros(STEPS + 1, np.uint64)])
         pairs_here = word_pairs(padded[: count + 1])
         for some in self.classes:
             seen = np.concatenate([[0], np.cumsum(some.known[pairs_here], dtype=np.int32)])
-            spare = int(self.edits * some.lengths.max())
+            spare = int(self.edits * some.most)
             ends = np.minimum(np.arange(count) + some.least + spare, count)
-            starts = np.flatnonzero(seen[ends] - seen[:-1] >= some.least - 1 - 2 * spare)
-            places, items = some.candidates(padded, starts)
+            likely = np.concatenate([[0], np.cumsum(seen[ends] - seen[:-1] >= some.least - 1 - 2 * spare)])
+            # A walk may begin anywhere in a window that is likely as a whole.
+            first = np.maximum(np.arange(count) - some.most - spare, 0)
+            places, ahead, items = some.candidates(padded, np.flatnonzero(likely[1:] > likely[first]))
             # Starts close to each other are verified together, in a window that holds them all.
             step = spare + 1
-            pairs = np.unique(np.stack([np.searchsorted(rows, places, side="right") - 1, places // step, items]), axis=1)
-            for at in range(0, pairs.shape[1], 2000):
-                text, place, item = pairs[:, at : at + 2000]
+            text = np.searchsorted(rows, places, side="right") - 1
+            pairs = np.unique(np.stack([text, np.maximum(places - ahead, rows[text]) // step, items]), axis=1)
+            width = step + some.words.shape[1] + 2 * spare
+            at_once = max(1, 4_000_000 // width)
+            for at in range(0, pairs.shape[1], at_once):
+                text, place, item = pairs[:, at : at + at_once]
                 first = np.maximum(place * step - spare, rows[text])
-                window = first[:, None] + np.arange(step + some.words.shape[1] + 2 * spare)
+                window = first[:, None] + np.arange(width)
                 inside = window < rows[text + 1][:, None]
                 held = np.where(inside, words[np.minimum(window, count - 1)], np.uint64(1))
                 apart = distances(some.words[item], some.lengths[item], held)
@@ -204,31 +258,47 @@ def matches(
     """Pairs of a document and a benchmark item it holds: doc_id, item_id, distance, first_word.
 
     ``docs`` has doc_id and text, ``items`` item_id and text.  ``distance`` is the least
-    number of word edits, ``first_word`` about where the item begins.  Null and empty
-    texts match nothing, nor do items of fewer than ``least_words`` words.  Rows that
-    share a doc_id are searched each for itself.
+    number of word edits, ``first_word`` about where the item begins.  Items of fewer than
+    ``least_words`` words are found only without edits.  Null and empty texts match nothing.
+    Rows that share a doc_id are searched each for itself.
     """
-    spark = docs.sparkSession
     items = items.select("item_id", "text").filter("item_id is not null and text is not null").distinct()
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(1, -(-size // BLOCK_BYTES))
-    found = []
-    for block in range(blocks):
-        part = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).orderBy("item_id", "text").collect()
-        known = Items([r.item_id for r in part], [r.text for r in part], edits, recall, least_words)
-        found.append(_search(docs, spark.sparkContext.broadcast(known)))
-    every = reduce(DataFrame.union, found)
+    folder = store.new_folder(docs.sparkSession, "benchmark-items")
+
+    def prepared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, starts in grouping.runs(batches, "block"):
+            for a, b in zip(starts[:-1], starts[1:], strict=True):
+                mine = part.slice(a, b - a)
+                known = Items(mine.column("item_id").to_numpy(), mine.column("text"), edits, recall, least_words)
+                name = f"{folder}/{uuid.uuid4().hex}"
+                fs, inner = store.locate(name)
+                fs.create_dir(inner.rpartition("/")[0], recursive=True)
+                with fs.open_output_stream(inner) as out:
+                    pickle.dump(known, out)
+                yield pa.RecordBatch.from_arrays([pa.array([name])], ["name"])
+
+    block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)).alias("block")
+    rows = items.select(block, F.col("item_id").cast("bigint").alias("item_id"), "text")
+    names = grouping.by_cell(rows, "block").mapInArrow(prepared, "name string").collect()
+    if not names:
+        return docs.sparkSession.createDataFrame([], MATCHES)
+    every = reduce(DataFrame.union, [_search(docs, row.name) for row in names])
     return every.groupBy("doc_id", "item_id").agg(F.min(F.struct("distance", "first_word")).alias("m")).select(
         "doc_id", "item_id", "m.distance", "m.first_word"
     )
 
 
-def _search(docs: DataFrame, items) -> DataFrame:
+def _search(docs: DataFrame, name: str) -> DataFrame:
     def searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        fs, inner = store.locate(name)
+        with fs.open_input_stream(inner) as held:
+            items = pickle.load(held)
         for batch in batches:
             for part in T.chunks(batch, "text"):
                 ids = part.column("doc_id")
-                for text, item, apart, first in items.value.find(part.column("text")):
+                for text, item, apart, first in items.find(part.column("text")):
                     columns = [ids.take(pa.array(text)), pa.array(item), pa.array(apart.astype(np.int32)), pa.array(first)]
                     yield pa.RecordBatch.from_arrays(columns, schema=_ARROW)
 

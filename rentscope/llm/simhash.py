@@ -121,7 +121,8 @@ def _within(disagree: np.ndarray, most: int) -> np.ndarray:
 
 def plan(rows: int, both: np.ndarray, distance: int) -> list[tuple[list[int], int]]:
     """Groups of bits and their thresholds with the least expected work."""
-    p = np.diag(both) / max(rows, 1)
+    rows = max(rows, 1)  # without rows every plan would look free
+    p = np.diag(both) / rows
     disagree = 2 * p * (1 - p)
     best = (np.inf, [])
     for count in range(min(2, distance + 1), distance + 2):

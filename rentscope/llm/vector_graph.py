@@ -12,8 +12,10 @@
    shards into groups.  Two members of a large group often have no shard in common.
    Therefore all members of a group are compared, large groups in pairs of blocks, by
    their cosine in double precision.
-6. A sample of nodes is compared with all nodes.  While too few of its links were found,
-   the search runs again with a wider beam and more overlap.
+6. Near copies of some nodes are planted before the search, and leave the table after it.
+   They show how many links are found even where the table itself hardly has any.  A sample
+   of nodes is compared with all nodes besides.  While too few links of either kind were
+   found, the search runs again with a wider beam and more overlap.
 
 Shards and blocks hand on counts and the edges of a spanning forest, never all pairs.
 """
@@ -252,14 +254,43 @@ def _compared(members: DataFrame, least: float, block: int) -> DataFrame:
     return cells.mapInArrow(compare, "node bigint, links bigint, root bigint")
 
 
-def audited_recall(points: DataFrame, found: DataFrame, least: float, size: int) -> float:
+def planted(points: DataFrame, least: float, size: int) -> tuple[DataFrame, DataFrame]:
+    """Rows like ``points``, each a copy of a node at a random cosine of ``least`` or more, and (node, origin)."""
+    sample, rng = points.orderBy(F.xxhash64("node", F.lit(2))).limit(size).collect(), np.random.default_rng(7)
+    rows, origins = [], []
+    for row in sample:
+        x = np.array(row.embedding, np.float64)
+        x /= np.linalg.norm(x)
+        away = rng.normal(size=len(x))
+        away -= away @ x * x
+        close = rng.uniform(least + 1e-6, 1)
+        if len(x) > 1:
+            x = close * x + np.sqrt(1 - close**2) * away / np.linalg.norm(away)
+        number = int(rng.integers(-(1 << 63), 1 << 63, dtype=np.int64))
+        rows.append((number, row.space, x.tolist(), 0))
+        origins.append((number, row.node))
+    spark = points.sparkSession
+    schema = StructType([points.schema[c] for c in ("node", "space", "embedding", "copies")])
+    return spark.createDataFrame(rows, schema), spark.createDataFrame(origins, "node bigint, origin bigint")
+
+
+def planted_recall(groups: DataFrame, origins: DataFrame) -> float:
+    """Share of planted nodes that share a group with their origin; members of a group are all compared."""
+    theirs = groups.select(F.col("node").alias("origin"), F.col("group").alias("theirs"))
+    share = origins.join(groups, "node", "left").join(theirs, "origin", "left").agg(F.avg(F.coalesce((F.col("group") == F.col("theirs")).cast("int"), F.lit(0))))
+    found = share.first()[0]
+    return 1.0 if found is None else found
+
+
+def audited_recall(points: DataFrame, found: DataFrame, least: float, size: int) -> float | None:
     """Share of the links of ``size`` sampled nodes that ``found`` holds, by comparison with all nodes.
 
     Taken over all links and as the mean over nodes, whichever is less: a large group does not hide lost pairs.
+    None if no sampled node has a link: that tells nothing.
     """
     sample = points.orderBy(F.xxhash64("node", F.lit(1))).limit(size).select("node", "space", "embedding").toArrow().combine_chunks()
     if not sample.num_rows:
-        return 1.0
+        return None
     nodes_, spaces = sample.column("node").to_numpy(), sample.column("space").to_numpy()
     vectors = [_vectors(sample.column("embedding").slice(i, 1).combine_chunks())[0] for i in range(len(nodes_))]
 
@@ -278,7 +309,7 @@ def audited_recall(points: DataFrame, found: DataFrame, least: float, size: int)
     true = true.groupBy("node").agg(F.sum("wanted").alias("wanted")).filter("wanted > 0")
     held = F.least("wanted", F.coalesce("links", F.lit(0)))
     shares = true.join(found, "node", "left").agg(F.sum(held) / F.sum("wanted"), F.avg(held / F.col("wanted"))).first()
-    return 1.0 if shares[0] is None else min(shares)
+    return None if shares[0] is None else min(shares)
 
 
 def near_duplicates(
@@ -300,15 +331,17 @@ def near_duplicates(
     Raises an error if not even shards that hold everything give the wanted ``recall``.
     """
     points = store.kept(nodes(vectors), "vector-nodes")
+    copies, origins = planted(points, least, audit)
     while True:
-        assigned = store.kept(_assigned(points, overlap, shard_size, most_centres), "vector-shards")
+        assigned = store.kept(_assigned(points.unionByName(copies), overlap, shard_size, most_centres), "vector-shards")
         groups = grouping.components(_search(assigned, least, beam).toDF("a", "b"), "vector-groups")
         # Roots belong to their groups, nodes without links to none.
         groups = groups.union(groups.select("root", "root").distinct()).toDF("node", "group")
         members = points.join(groups, "node")
         parts = store.kept(_compared(members, least, block), "vector-links")
         found = parts.groupBy("node").agg(F.sum("links").alias("links"))
-        share = audited_recall(points, found, least, audit)
+        shares = planted_recall(groups, origins), audited_recall(points, found, least, audit)
+        share = min(s for s in shares if s is not None)
         if share >= recall:
             break
         if overlap >= most_centres:

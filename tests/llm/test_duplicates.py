@@ -4,6 +4,7 @@ import re
 
 import numpy as np
 import pyarrow as pa
+import pytest
 import xxhash
 
 from rentscope.llm import decontaminate, simhash, substring_dedup, vector_graph
@@ -83,11 +84,35 @@ def test_edited_copies_of_a_lone_item_are_found():
             for at in rng.choice(50, 10, replace=False):
                 copy[at] = ["", f"new{n}x{at}", f"new{n}x{at} {copy[at]}"][rng.integers(3)]
             copies.append(" ".join(copy))
-        alone = decontaminate.Items([k], [" ".join(words)], 0.2, 0.98, 8)
+        alone = decontaminate.Items(np.array([k]), pa.array([" ".join(words)]), 0.2, 0.98, 8)
         shares.append(len({int(t) for text, *_ in alone.find(pa.array(copies)) for t in text}) / 200)
     assert np.mean(shares) >= 0.975 and min(shares) >= 0.94
 
 
+def test_long_items_are_found_wherever_their_edits_lie():
+    rng = np.random.default_rng(8)
+    for length in (60, 160, 400, 2000):
+        words = [f"w{rng.integers(5000)}" for _ in range(length)]
+        items = decontaminate.Items(np.array([5]), pa.array([" ".join(words)]), 0.2, 0.98, 8)
+        texts = []
+        for first in np.linspace(0, length - length * 18 // 100, 25).astype(int):
+            copy = list(words)
+            copy[first : first + length * 18 // 100] = [f"new{i}" for i in range(length * 18 // 100)]
+            texts.append(f"some words {' '.join(copy)} more words")
+        assert {int(t) for text, *_ in items.find(pa.array(texts)) for t in text} == set(range(25))
+
+
+def test_short_items_match_without_edits(spark):
+    items = spark.createDataFrame([(1, "Two words"), (2, "one"), (3, "a b c d e f g"), (4, "two words")], "item_id int, text string")
+    docs = [(7, "these TWO, words; two"), (8, "words one"), (8, "two"), (9, "a b c d e f x g"), (None, "a b c d e f g h")]
+    found = decontaminate.matches(spark.createDataFrame(docs, "doc_id bigint, text string"), items).collect()
+    assert {tuple(r) for r in found} == {(7, 1, 0, 1), (7, 4, 0, 1), (8, 2, 0, 1), (None, 3, 0, 0)}
+
+
+def test_no_documents_have_no_groups(none):
+    assert simhash.near_duplicates(none).count() == 0
+
+
 def test_edit_distance_ends_anywhere():
     item, window = np.array([[1, 2, 3, 4]], np.uint64), np.array([[9, 1, 2, 4, 9, 9]], np.uint64)
     assert decontaminate.distances(item, np.array([4]), window).tolist() == [1]
@@ -129,6 +154,15 @@ def test_vector_search_goes_on_until_the_recall_is_reached(spark, monkeypatch):
     assert [(r.n_links, r.component_id, r.audited_recall) for r in found] == [(1, 1, 0.95)] * 2
 
 
+def test_vector_search_that_finds_nothing_is_noticed(spark, monkeypatch):
+    """Among unlike vectors hardly any sampled one has a link; only planted copies tell."""
+    monkeypatch.setattr(vector_graph, "_search", lambda points, *_: points.select("node", "node"))
+    x = np.random.default_rng(5).normal(size=(500, 32))
+    rows = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(x)], "vec_id bigint, embedding array<float>, label int")
+    with pytest.raises(RuntimeError, match="only 0.000"):
+        vector_graph.near_duplicates(rows, audit=50, overlap=3, most_centres=4)
+
+
 def test_word_hashes_ignore_case_and_symbols():
     words, rows = decontaminate.word_hashes(pa.array(["One, TWO!", None, "two one"]))
     assert rows.tolist() == [0, 2, 2, 4] and words[:2].tolist() == words[:1:-1].tolist()
