@@ -40,8 +40,8 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
-    items = spark.read.parquet(f"{tables}/benchmark.parquet")
+    """Documents that hold no benchmark item; items of a few words may stand in any text and do not count."""
+    items = spark.read.parquet(f"{tables}/benchmark.parquet").filter(F.size(F.split(F.trim("text"), r"\s+")) >= 8)
     leaks = decontaminate.matches(docs, items).select("doc_id").distinct()
     return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
 
