@@ -10,8 +10,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rentscope.plans import counts, detail_log, detail_tables, fetch_runs, integrity, listings
-from rentscope.plans import result_lists, search, worklists
+from rentscope.plans import counts, detail_log, detail_tables, drift, fetch_runs, history, integrity
+from rentscope.plans import listings, rents, result_lists, run_ledger, search, sightings, worklists
 from rentscope.streaming import jobs
 
 Query = Callable[[SparkSession, str], DataFrame]
@@ -89,4 +89,13 @@ def queries() -> dict[str, Query]:
         "stream_register_links": jobs.stream_register_links,
         "stream_detail_tables": jobs.stream_detail_tables,
         "incremental_detail_ingest": jobs.incremental_detail_ingest,
+        "process_finished_runs": run_ledger.processed_runs,
+        "listing_versions": history.listing_versions,
+        "expected_rents": rents.expected_rents,
+        "collection_gaps": sightings.collection_gaps,
+        "listing_panel": sightings.listing_panel,
+        "time_on_offer": sightings.time_on_offer,
+        "field_type_drift": drift.field_type_drift,
+        "page_elements": fetch_runs.page_elements,
+        "compact_detail_tables": jobs.compacted_detail_tables,
     }

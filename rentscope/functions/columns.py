@@ -43,6 +43,16 @@ def flag_text_to_double(s: Column) -> Column:
     )
 
 
+def json_object(c: Column) -> Column:
+    """The text where it is one JSON object and nothing else, null otherwise.
+
+    Spark's JSON functions stop after the first value and ignore what follows it, so the
+    text is counted as the first of two array elements: anything odd around it breaks that.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), c, F.lit(",0]"))) == 2
+    return F.when(c.rlike(r'^\s*\{\s*["}]') & alone, c)
+
+
 def strict_flag(c: Column) -> Column:
     """true / 1 → 1.0, false / 0 → 0.0, anything else null."""
     s = F.lower(utrim(c.cast("string")))

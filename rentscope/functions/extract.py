@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 import rentscope
 from rentscope.functions import pages as P
+from rentscope.functions.json_types import value_types
 from rentscope.functions.layouts import RESULT_LIST_LAYOUTS, CardLayout
 
 # Ship the page readers with the tasks themselves, so executors need no install.
@@ -55,6 +56,7 @@ SEARCH_CARD_FIELDS = [
     T.StructField("card_json", T.StringType()),
     T.StructField("price_text", T.StringType()),
     T.StructField("loc_text", T.StringType()),
+    T.StructField("area_text", T.StringType()),
     T.StructField("has_attr_block", T.BooleanType()),
     T.StructField("attr_labels", T.ArrayType(T.StringType())),
     T.StructField("attr_values", T.ArrayType(T.StringType())),
@@ -122,6 +124,12 @@ def page_link_hrefs(content: pd.Series) -> pd.Series:
 
 page_link_hrefs = _once(page_link_hrefs)
 
+
+@F.pandas_udf(T.ArrayType(T.StructType([T.StructField("path", T.StringType()), T.StructField("json_type", T.StringType())])))
+def json_value_types(text: pd.Series) -> pd.Series:
+    return pd.Series([value_types(t) for t in text])
+
+
 def _carry(df: DataFrame, keep: list[str]) -> list[T.StructField]:
     by_name = {f.name: f for f in df.schema.fields}
     return [by_name[k] for k in keep]

@@ -10,7 +10,7 @@ from __future__ import annotations
 import re
 
 from rentscope.functions.html import Document, parse
-from rentscope.functions.layouts import CardLayout
+from rentscope.functions.layouts import NEW_RESULT_CARD, CardLayout
 
 # Image the site shows instead of a listing that was taken down.
 ERROR_IMAGE_SRC = "https://flats.example/images/error-404.svg"
@@ -33,6 +33,9 @@ ATTR_ROOT_CLASS = "d-flex flex-column justify-content-between h-100"
 ATTR_ROW_TOKEN = "justify-content-start"
 ATTR_PAIR_TOKEN = "d-flex"
 
+# Search cards name the floor area like the newer result-list cards do.
+_AREA_RULE = next(rule for rule in NEW_RESULT_CARD.fields if rule.name == "area_size")
+
 _PRICE_TEXT = re.compile(r"\s+Ft/hó")
 _LINK_HREF = re.compile(r"^/\d")
 
@@ -222,6 +225,7 @@ def search_cards(source):
             "card_json": card.attrs.get(CARD_JSON_ATTR),
             "price_text": price,
             "loc_text": "" if loc is None else loc,
+            "area_text": _apply_rule(doc, card, _AREA_RULE),
             "has_attr_block": has_block,
             "attr_labels": labels,
             "attr_values": values,

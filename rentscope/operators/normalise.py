@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentscope import schemas as S
-from rentscope.functions.columns import flag_text, flag_text_to_double, flag_to_double, strict_flag
+from rentscope.functions.columns import flag_text, flag_text_to_double, flag_to_double, json_object, strict_flag
 from rentscope.functions.extract import DETAIL_DOC_TYPE, detail_document, spread, struct_fields
 from rentscope.operators.dedup import latest_per_key
 
@@ -95,7 +95,7 @@ def read_detail_pages(pages: DataFrame) -> DataFrame:
 def with_listing(parsed: DataFrame) -> DataFrame:
     """Add ``doc`` (parsed listing), ``is_object`` and ``doc_id``."""
     return parsed.withColumn(
-        "is_object", F.json_object_keys("listing_json").isNotNull()
+        "is_object", json_object(F.col("listing_json")).isNotNull()
     ).withColumn("doc", F.from_json("listing_json", LISTING_SCHEMA)).withColumn(
         "doc_id", F.col("doc.id")
     )
@@ -243,7 +243,7 @@ def utility_cost_rows(docs: DataFrame) -> DataFrame:
 def location_rows(parsed: DataFrame) -> DataFrame:
     """Location elements of every page whose hierarchy document parses."""
     h = parsed.select(
-        "fetched_at", "event_id", F.from_json("hierarchy_json", LOCATION_SCHEMA).alias("h")
+        "fetched_at", "event_id", F.from_json(json_object(F.col("hierarchy_json")), LOCATION_SCHEMA).alias("h")
     )
     e = h.select(
         "fetched_at", "event_id", F.posexplode("h.locations").alias("pos", "el")
@@ -308,11 +308,11 @@ def current_with_order(rows: DataFrame, spec: S.TableSpec) -> DataFrame:
     )
 
 
-def current_rows(rows: DataFrame, spec: S.TableSpec) -> DataFrame:
-    """Current row per key with its order columns (fetched_at, event_id, neg_pos),
-    so rows of separate batches can be merged later by the same rule."""
-    keyed = rows
-    for k in spec.keys:
-        keyed = keyed.filter(F.col(k).isNotNull())
-    latest = latest_per_key(keyed, spec.keys, ORDER, values=spec.column_names + list(ORDER))
-    return latest.select(*[F.col(c).cast(t).alias(c) for c, t in spec.columns], *ORDER)
+def update_rows(rows: DataFrame, spec: S.TableSpec) -> DataFrame:
+    """What each event gives for each key, with the order columns (fetched_at, event_id,
+    neg_pos) by which later and earlier updates of a key are told apart.  Null is a key
+    value like any other here."""
+    first = latest_per_key(
+        rows, ["event_id", *spec.keys], ("neg_pos",), values=[*spec.column_names, "fetched_at", "neg_pos"]
+    )
+    return first.select(*[F.col(c).cast(t).alias(c) for c, t in spec.columns], *ORDER)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rentscope.functions.columns import SITE_ROOT, url_last_segment
+from rentscope.functions.columns import SITE_ROOT, json_object, url_last_segment
 from rentscope.operators.dedup import latest_per_key
 from rentscope.sources.tables import COUNT_RESULTS, read_table
 
@@ -23,7 +23,7 @@ def count_answers(spark: SparkSession, base: str) -> DataFrame:
         "fetched_at",
         "body",
         url_last_segment(F.col("url")).alias("query"),
-        F.from_json("body", "found bigint").getField("found").alias("found"),
+        F.from_json(json_object(F.col("body")), "found bigint").getField("found").alias("found"),
     )
 
 

@@ -49,11 +49,11 @@ def latest_documents(
     description is neither parsed nor shuffled to read a price.
     """
     docs = listing_documents(spark, base, until)
-    kept = []
+    inner = {}
     for field in fields:
-        outer, _, inner = field.partition(".")
-        value = F.col(f"doc.{field}")
-        kept.append(F.struct(value.alias(inner)).alias(outer) if inner else value.alias(outer))
+        outer, _, name = field.partition(".")
+        inner.setdefault(outer, []).extend([F.col(f"doc.{field}").alias(name)] if name else [])
+    kept = [F.struct(*values).alias(outer) if values else F.col(f"doc.{outer}") for outer, values in inner.items()]
     return latest_per_key(
         docs.select("doc_id", "event_id", "run_id", "fetched_at", F.struct(*kept).alias("doc")),
         ["doc_id"],

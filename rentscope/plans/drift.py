@@ -8,11 +8,12 @@ declared columns of ``column_specs`` by an anti-join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rentscope.functions.columns import camel_to_snake
-from rentscope.plans.detail_tables import listing_documents
+from rentscope.functions.extract import json_value_types
+from rentscope.plans.detail_tables import detail_pages, listing_documents
 from rentscope.schemas import CHILD_DOCUMENT_FIELDS
 from rentscope.sources.tables import COLUMN_SPECS, read_table
 
@@ -66,3 +67,17 @@ def check_schema_drift(drift: DataFrame, strict: bool = True) -> list[str]:
     if names and strict:
         raise SchemaDriftError("undeclared document fields: " + ", ".join(names))
     return names
+
+
+def field_type_drift(spark: SparkSession, base: str) -> DataFrame:
+    """Places in the listing documents whose values have more than one JSON type, one row per type.
+
+    A typed read turns a value of an unexpected type into null; here it shows, with the number
+    of documents that have it and when.  Declared or not, every field counts, at any depth.
+    """
+    read = detail_pages(spark, base).select("event_id", "fetched_at", json_value_types("listing_json").alias("types"))
+    found = read.dropDuplicates(["event_id"]).select("fetched_at", F.inline("types"))
+    per_type = found.groupBy("path", "json_type").agg(
+        F.count("*").alias("documents"), F.min("fetched_at").alias("first_seen"), F.max("fetched_at").alias("last_seen")
+    )
+    return per_type.withColumn("n", F.count("*").over(Window.partitionBy("path"))).filter("n > 1").drop("n")

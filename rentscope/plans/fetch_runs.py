@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rentscope.functions.elements import register_page_elements
 from rentscope.operators.dedup import first_per_key, latest_per_key
 from rentscope.sources.tables import (
     FETCH_LOG,
@@ -15,6 +16,7 @@ from rentscope.sources.tables import (
     in_runs,
     pages,
     read_table,
+    search_source,
 )
 
 # HTTP statuses that mean the page is gone for good, not that the session broke.
@@ -150,13 +152,17 @@ def registry(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stale_registry_urls(spark: SparkSession, base: str, k: int = 7) -> DataFrame:
-    """Registered urls not visited in the last ``k`` runs, or never."""
+    """Registered urls not visited in the last ``k`` runs, or never.
+
+    Run ids may have gaps: the k-th largest existing one is the oldest run that counts.
+    """
     if k < 1:
         raise ValueError("k must be at least 1")
-    latest = crawl_runs(spark, base).agg(F.max("run_id")).scalar()
+    last = crawl_runs(spark, base).select("run_id").distinct().orderBy(F.desc("run_id")).limit(k)
+    oldest = last.agg(F.when(F.count("*") == k, F.min("run_id"))).scalar()
     per_url = registry(spark, base).groupBy("url").agg(F.max("last_run_id").alias("last_run_id"))
     return per_url.filter(
-        F.col("last_run_id").isNull() | (F.col("last_run_id") < latest - k + 1)
+        F.col("last_run_id").isNull() | (F.col("last_run_id") < oldest)
     ).select("url", "last_run_id", F.col("last_run_id").isNull().alias("never"))
 
 
@@ -211,3 +217,14 @@ def crawl_coverage(spark: SparkSession, base: str) -> DataFrame:
     return out.withColumn(
         "share", F.when(F.col("registered") > 0, F.col("fetched") / F.col("registered"))
     )
+
+
+def page_elements(spark: SparkSession, base: str, tag: str = "span", token: str = "text-onyx") -> DataFrame:
+    """Every element with this tag and class token on every saved page, read by an SQL query."""
+    source = F.when(F.col("handler") == "search", search_source(F.col("content"))).otherwise(F.col("content"))
+    found = spark.sql(
+        f"SELECT p.event_id, e.* FROM {{saved}} p, LATERAL {register_page_elements(spark)}(p.source, :tag, :token) e",
+        args={"tag": tag, "token": token},
+        saved=pages(spark, base).select("event_id", source.alias("source")).filter("source is not null"),
+    )
+    return found.dropDuplicates(["event_id", "element_no"])

@@ -14,7 +14,7 @@ from rentscope.functions.columns import card_link, detail_url, page_no, remove_s
 from rentscope.functions.extract import SEARCH_PAGE_TYPE, search_cards, search_page, spread, struct_fields
 from rentscope.functions.pages import TOTAL_WORD
 from rentscope.operators.dedup import distinct_events, latest_per_key
-from rentscope.session import session_time_zone, use_last_win_maps
+from rentscope.session import session_time_zone
 from rentscope.sources.tables import (
     START_URLS,
     finished_runs,
@@ -76,25 +76,41 @@ def _bad_pair(c: Column) -> Column:
 
 
 def merged_card_fields(c: DataFrame) -> DataFrame:
-    """Merge card fields, later sources winning on equal names, nulls included:
-    page_no/price/loc ← attribute pairs ← seller object ← other card JSON fields."""
-    base = F.create_map(
-        F.lit("page_no"), page_no(F.col("url")).cast("string"),
-        F.lit("price"), F.col("price_text"),
-        F.lit("loc"), F.col("loc_text"),
-    )
-    attrs = F.map_from_arrays(F.col("attr_labels"), F.col("attr_values"))
-    card_json = F.coalesce(F.col("card_json"), F.lit("{}"))
-    listing = F.from_json(card_json, "map<string,string>")
+    """Add ``fields``: names and values of a card, where the last one of a name counts, nulls
+    included: page_no/price/loc ← attribute pairs ← seller object ← other card JSON fields.
+    It is null for a card whose JSON attribute is not an object."""
+
+    def pair(name, value):
+        return F.struct(name.alias("name"), value.cast("string").alias("value"))
+
+    base = {"page_no": page_no(F.col("url")), "price": F.col("price_text"), "loc": F.col("loc_text")}
+    listing = F.from_json(F.coalesce(F.col("card_json"), F.lit("{}")), "map<string,string>")
     seller = F.coalesce(
         F.from_json(listing.getItem("seller"), "map<string,string>"),
         F.create_map().cast("map<string,string>"),
     )
-    rest = F.map_filter(listing, lambda k, v: k != "seller")
-    merged = F.map_concat(base, attrs, seller, rest)
-    named = F.transform_keys(merged, lambda k, v: fold_name(k))
-    named = F.transform_keys(named, lambda k, v: F.when(k == "websiteurl", "vendor_url").otherwise(k))
-    return c.withColumn("fields", named)
+    merged = F.concat(
+        F.array(*[pair(F.lit(name), value) for name, value in base.items()]),
+        F.zip_with("attr_labels", "attr_values", pair),
+        F.transform(F.map_entries(seller), lambda e: pair(e["key"], e["value"])),
+        F.transform(
+            F.map_entries(F.map_filter(listing, lambda k, v: k != "seller")), lambda e: pair(e["key"], e["value"])
+        ),
+    )
+    renamed = {"websiteurl": "vendor_url"}
+
+    def named(e):
+        name = fold_name(e["name"])
+        for old, new in renamed.items():
+            name = F.when(name == old, new).otherwise(name)
+        return pair(name, e["value"])
+
+    return c.withColumn("fields", F.transform(merged, named))
+
+
+def card_field(name: str) -> Column:
+    """The value of a merged card field, null where the card has none of that name."""
+    return F.try_element_at(F.filter("fields", lambda e: e["name"] == name), F.lit(-1))["value"]
 
 
 def search_results(spark: SparkSession, base: str, n: int = 1) -> tuple[DataFrame, DataFrame]:
@@ -106,7 +122,6 @@ def search_results(spark: SparkSession, base: str, n: int = 1) -> tuple[DataFram
 def search_rows(c: DataFrame, keep: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
     """(search rows, quarantined cards) from cards as ``cards`` returns them; the
     card columns named in ``keep`` are carried after the table's columns."""
-    use_last_win_maps(c.sparkSession)
     tz = session_time_zone(c.sparkSession)
     # A card's JSON attribute that does not parse as an object would null every
     # merged field; such cards are set apart like cards with odd attribute pairs.
@@ -115,7 +130,6 @@ def search_rows(c: DataFrame, keep: tuple[str, ...] = ()) -> tuple[DataFrame, Da
     c = c.withColumn("reason", reason)
     quarantine = c.filter(F.col("reason").isNotNull())
     good = merged_card_fields(c.filter(F.col("reason").isNull()).drop("reason"))
-    m = F.col("fields")
     cols = []
     for name, type_ in SEARCH_COLUMNS:
         if name == "collected":
@@ -123,9 +137,9 @@ def search_rows(c: DataFrame, keep: tuple[str, ...] = ()) -> tuple[DataFrame, Da
         elif name == "collection_week":
             cols.append(utc_week_label(F.col("fetched_at"), tz).alias(name))
         elif type_ == "string":
-            cols.append(m.getItem(name).alias(name))
+            cols.append(card_field(name).alias(name))
         else:
-            cols.append(utrim(m.getItem(name)).try_cast(type_).alias(name))
+            cols.append(utrim(card_field(name)).try_cast(type_).alias(name))
     return good.select(*cols, *keep), quarantine
 
 
@@ -199,11 +213,12 @@ def search_total_counts(spark: SparkSession, base: str) -> DataFrame:
 def page_plan_follow_on(spark: SparkSession, base: str) -> DataFrame:
     """Follow-on result pages 2 .. total div 20 + 1 of each search start page.
 
-    Start pages without cards are rejected and pages without a readable total are
-    quarantined before the latest event per url is chosen.
+    The latest event per url decides: where it shows no cards or no readable total
+    (see ``start_page_quarantine``) the url has no follow-on pages.
     """
-    p = _start_pages(spark, base).filter((F.col("cards") > 0) & F.col("total").isNotNull())
-    latest = latest_per_key(p, ["url"], ("fetched_at", "event_id"), values=["total"])
+    latest = latest_per_key(
+        _start_pages(spark, base), ["url"], ("fetched_at", "event_id"), values=["cards", "total"]
+    ).filter((F.col("cards") > 0) & F.col("total").isNotNull())
     last_page = F.floor(F.col("total") / 20) + 1
     pages_ = F.when(last_page >= 2, F.sequence(F.lit(2), last_page.cast("int"))).otherwise(
         F.array().cast("array<int>")

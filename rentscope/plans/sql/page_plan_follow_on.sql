@@ -1,5 +1,5 @@
 -- Follow-on result pages of each search start page: pages 2 .. total div 20 + 1,
--- from the latest start page with listing cards and a readable total.
+-- from the latest start page, if it has listing cards and a readable total.
 WITH starts AS (
     SELECT DISTINCT url FROM start_urls WHERE handler = 'search'
 ),
@@ -25,7 +25,6 @@ read AS (
 latest AS (
     SELECT *, row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, event_id DESC) AS rn
     FROM read
-    WHERE cards > 0 AND total IS NOT NULL
 )
 SELECT url, CAST(page AS INTEGER) AS page, url || '?page=' || CAST(page AS VARCHAR) AS page_url
-FROM (SELECT url, unnest(generate_series(2, total // 20 + 1)) AS page FROM latest WHERE rn = 1 AND total // 20 + 1 >= 2)
+FROM (SELECT url, unnest(generate_series(2, total // 20 + 1)) AS page FROM latest WHERE rn = 1 AND cards > 0 AND total // 20 + 1 >= 2)

@@ -22,7 +22,6 @@ RECOMMENDED_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "256",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.mapKeyDedupPolicy": "LAST_WIN",
 }
 
 
@@ -35,11 +34,6 @@ def build_session(master: str | None = None, app_name: str = "rentscope", **conf
     return builder.getOrCreate()
 
 
-def use_last_win_maps(spark: SparkSession) -> None:
-    """Map merges in this library are right-biased: a later key replaces an earlier one."""
-    spark.conf.set("spark.sql.mapKeyDedupPolicy", "LAST_WIN")
-
-
 def session_time_zone(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.session.timeZone") or "UTC"
 

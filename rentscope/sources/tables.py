@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rentscope.functions.columns import json_object
+
 PAGE_LOG = "page_log"
 FETCH_LOG = "fetch_log"
 COUNT_RESULTS = "count_results"
@@ -107,4 +109,4 @@ def in_current_run(spark: SparkSession, base: str, df: DataFrame) -> DataFrame:
 
 def search_source(content: Column) -> Column:
     """HTML of a search page: the ``source`` key of its JSON envelope."""
-    return F.get_json_object(content, "$.source")
+    return F.get_json_object(json_object(content), "$.source")
