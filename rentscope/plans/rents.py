@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from rentscope.functions.columns import flag_to_double
 from rentscope.plans.detail_tables import latest_documents
@@ -47,7 +48,7 @@ def _products() -> list[Column]:
     return [c.cast("decimal(20,0)") for c in pairs + [x[i] * y for i in range(FEATURES)]]
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(DoubleType())
 def _estimate(moments: pd.Series, x: pd.Series, district: pd.Series) -> pd.Series:
     """Log rent from sums over the other listings, and over those of the same district:
     a least-squares fit plus how far the district's rents lie above it, drawn to zero where
