@@ -4,6 +4,9 @@ Stages are functions of (spark, docs, folder of tables).  All but the last retur
 columns of ``docs``; the last returns the packed pieces.  Each result is written as a
 table in the session's shared folder and read again, so a lost executor costs no
 earlier stage, and every stage reads its input at full speed.
+
+Near copies and benchmark leaks are decided by doc_id: documents of one id go or stay
+together, and rows without an id stay.
 """
 
 from __future__ import annotations
@@ -33,10 +36,14 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataF
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents without passages of 50 words that earlier ones hold; a document that loses every word goes."""
-    cleaned = substring_dedup.remove_repeats(docs, window=50)
+    # The other columns travel as one, so none of them gives way to the operator's own.
+    rest = F.struct(*[c for c in docs.columns if c != "text"]).alias("rest")
+    cleaned = substring_dedup.remove_repeats(docs.select("doc_id", "text", rest), window=50)
     kept = cleaned.filter("n_removed = 0 or n_removed < n_words")
-    changed = {"n_chars": F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))}
-    return kept.withColumns({k: v for k, v in changed.items() if k in docs.columns}).select(*docs.columns)
+    columns = {c: F.col("rest").getField(c) for c in docs.columns if c != "text"} | {"text": F.col("text")}
+    if "n_chars" in columns:
+        columns["n_chars"] = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(columns["n_chars"])
+    return kept.select(*[columns[c].alias(c) for c in docs.columns])
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from rentscope.llm import store
 
+PARTS = 10_000
+
 
 def runs(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     """Batches regrouped so that no run of equal ``key`` is cut, with the place where each run begins (and the end).
@@ -59,6 +61,23 @@ def split_hot(rows: DataFrame, key: str, by: str, most: int) -> DataFrame:
     return known.withColumn("cell", F.explode(cells)).drop("_blocks")
 
 
+def join_hot(rows: DataFrame, known: DataFrame, key: str, counts: DataFrame) -> DataFrame:
+    """``rows`` joined to ``known``, which has one row per key, where one key may hold a third of the rows.
+
+    ``counts`` (the key and ``n``, its number of rows) is a written table.  Keys with more than
+    a ``PARTS``th of all rows are dealt into as many parts as they have such shares, and their
+    row of ``known`` goes to each part.  Neither the list of these keys nor the rows repeated
+    for them can outgrow ``PARTS``, whatever the size of the table.
+    """
+    share = (counts.agg(F.sum("n")).first()[0] or 0) / PARTS
+    hot = counts.filter(F.col("n") > share).select(key, F.ceil(F.col("n") / F.lit(max(share, 1.0))).cast("int").alias("_parts"))
+    hot = F.broadcast(hot.filter("_parts > 1"))
+    part = F.coalesce(F.pmod(F.xxhash64(*rows.columns), "_parts"), F.lit(0)).cast("int")
+    dealt = rows.join(hot, key, "left").withColumn("_part", part).drop("_parts")
+    repeated = known.join(hot, key, "left").withColumn("_part", F.explode(F.sequence(F.lit(0), F.coalesce("_parts", F.lit(1)) - 1)))
+    return dealt.join(repeated.drop("_parts"), [key, "_part"]).drop("_part")
+
+
 def by_cell(rows: DataFrame, cell: str = "cell") -> DataFrame:
     """Rows of a cell together, in one partition."""
     return rows.repartition(cell).sortWithinPartitions(cell)

@@ -205,10 +205,11 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> Dat
     null only where no reachable row has an id.  Texts without words share fingerprint 0.
     """
     hashed = store.kept(fingerprints(docs.select("doc_id", "text"), shingle), "fingerprints")
-    distinct = store.kept(hashed.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), "distinct-fingerprints")
+    distinct = store.kept(hashed.groupBy("fingerprint").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")), "distinct-fingerprints")
     found = grouping.components(links(distinct.select("fingerprint"), distance))
     rooted = distinct.join(found.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
     rooted = rooted.withColumn("root", F.coalesce("root", "fingerprint"))
     least = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
     placed = rooted.join(least, "root").select("fingerprint", "component_id")
-    return hashed.join(placed, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    counts = distinct.select("fingerprint", "n")
+    return grouping.join_hot(hashed, placed, "fingerprint", counts).select("doc_id", "fingerprint", "component_id")

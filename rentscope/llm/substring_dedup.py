@@ -150,11 +150,13 @@ def _fetched(docs: DataFrame, wanted: DataFrame, window: int) -> DataFrame:
 def repeated_spans(docs: DataFrame, window: int, most_in_anchor: int = 4096) -> DataFrame:
     """Windows to remove, per document: row, spans (array of first window and number of windows)."""
     found = stretches(docs, window)
-    shared = found.groupBy("anchor").agg(F.min("owner").alias("a"), F.max("owner").alias("b")).filter("a < b")
-    found = store.kept(found.join(shared.select("anchor"), "anchor"), "shared-stretches")
+    shared = found.groupBy("anchor").agg(F.min("owner").alias("a"), F.max("owner").alias("b"), F.count("*").alias("n"))
+    shared = store.kept(shared.filter("a < b").select("anchor", "n"), "shared-anchors")
+    found = store.kept(grouping.join_hot(found, shared.select("anchor"), "anchor", shared), "shared-stretches")
     where = F.struct("owner", "row", "start", "windows")
-    once = store.kept(found.groupBy("anchor", "content").agg(F.min(where).alias("first")), "distinct-stretches")
-    cells = grouping.split_hot(once, "anchor", "content", most_in_anchor)
+    once = found.groupBy("anchor", "content").agg(F.min(where).alias("first"), F.count("*").alias("n"))
+    once = store.kept(once, "distinct-stretches")
+    cells = grouping.split_hot(once.drop("n"), "anchor", "content", most_in_anchor)
     part = F.struct("cell", "content", "first.start", "first.windows")
     wanted = cells.groupBy(F.col("first.row").alias("row")).agg(F.collect_list(part).alias("parts"))
     hits = repeated_windows(_fetched(docs, wanted, window), window)
@@ -163,7 +165,8 @@ def repeated_spans(docs: DataFrame, window: int, most_in_anchor: int = 4096) ->
     # Later documents lose every window of a stretch, its first document those that others had before.
     later = F.array(F.struct("start", "windows"))
     own = F.transform("hits", lambda hit: F.struct((F.col("start") + hit).alias("start"), F.lit(1).alias("windows")))
-    spans = found.join(known, "content").select("row", F.when(F.col("owner") > F.col("first"), later).otherwise(own).alias("spans"))
+    placed = grouping.join_hot(found, known, "content", once.select("content", "n"))
+    spans = placed.select("row", F.when(F.col("owner") > F.col("first"), later).otherwise(own).alias("spans"))
     return spans.filter("spans is not null").groupBy("row").agg(F.flatten(F.collect_list("spans")).alias("spans"))
 
 

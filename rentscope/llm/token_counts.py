@@ -8,14 +8,16 @@ its file carries the last end forward, so blocks are stitched without being read
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rentscope.llm import store
+from rentscope.llm import store, tokens
 
 BLOCK_BYTES = 16 << 20
 
@@ -70,3 +72,41 @@ def scan(spark: SparkSession, folder: str, separator: int, width: int = 2, block
         (F.col("span.end") - F.col("span.start")).alias("n_tokens"),
         (F.col("place") < F.col("full")).alias("closed"),
     )
+
+
+def write(docs: DataFrame, folder: str, tokenizer: str, separator: int) -> DataFrame:
+    """Write ``docs`` (doc_id, text) as flat files of 16-bit ids into ``folder``; a null text is empty.
+
+    Returns where each document went: doc_id, file (its name) and number (documents before it
+    there).  Every attempt of a task writes a file of its own, and only rows of the attempt that
+    succeeds are returned, so a file left by a lost executor belongs to no document.
+    """
+
+    def written(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        name = f"part-{TaskContext.get().partitionId():06d}-{uuid.uuid4().hex}.bin"
+        fs, inner = store.locate(f"{folder}/{name}")
+        fs.create_dir(inner.rpartition("/")[0], recursive=True)
+        number = 0
+        with fs.open_output_stream(inner) as out:
+            for part, ids in tokens.encoded(batches, tokenizer, separator, literal=True):
+                for some in ids:
+                    out.write(np.frombuffer(some, "<u4").astype("<u2").tobytes())
+                count = part.num_rows
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id"), pa.array([name] * count), pa.array(range(number, number + count), pa.int64())],
+                    ["doc_id", "file", "number"],
+                )
+                number += count
+
+    rows = docs.select("doc_id", "text").mapInArrow(written, "doc_id bigint, file string, number bigint")
+    return store.kept(rows, "flat-token-names")
+
+
+def per_document(names: DataFrame, folder: str, separator: int) -> DataFrame:
+    """The scan of ``folder`` with the documents that ``write`` put there: doc_id, n_tokens, start, file.
+
+    Both sides have one row per document, so neither is sent to every task.
+    """
+    found = scan(names.sparkSession, folder, separator)
+    found = found.withColumn("file", F.element_at(F.split("path", "/"), -1))
+    return names.hint("merge").join(found, ["file", "number"]).select("doc_id", "n_tokens", "start", "file")
