@@ -30,6 +30,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -276,7 +277,8 @@ def matches(
                 fs, inner = store.locate(name)
                 fs.create_dir(inner.rpartition("/")[0], recursive=True)
                 with fs.open_output_stream(inner) as out:
-                    pickle.dump(known, out)
+                    # Tasks may hold this module by value, where plain pickle does not find its classes.
+                    cloudpickle.dump(known, out)
                 yield pa.RecordBatch.from_arrays([pa.array([name])], ["name"])
 
     block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)).alias("block")

@@ -2,10 +2,15 @@
 
 import corpus_pipeline as P
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
+import rentscope
 from rentscope.llm import grouping, store, token_counts
 
+# The page readers make Spark ship the library with its tasks; the operators must work that way too.
+cloudpickle.register_pickle_by_value(rentscope)
+
 ITEM = " ".join(f"question{i}" for i in range(20))
 PASSAGE = " ".join(f"p{i}" for i in range(60))
 OWN = [" ".join(f"d{k}w{i}" for i in range(80)) for k in range(8)]
