@@ -98,4 +98,5 @@ def queries() -> dict[str, Query]:
         "field_type_drift": drift.field_type_drift,
         "page_elements": fetch_runs.page_elements,
         "compact_detail_tables": jobs.compacted_detail_tables,
+        "stream_recollection_loop": jobs.stream_recollection_loop,
     }
