@@ -91,7 +91,7 @@ def gradients(model: QualityModel, x: np.ndarray, firsts: np.ndarray, y: np.ndar
     return {
         "E": x.T @ dh, "e": dh.sum(0), "V": f["h"].T @ dt, "U": f["h"].T @ dg,
         "w": (f["t"] * f["g"]).T @ draw, "c": f["z"].T @ out, "b": out.sum(keepdims=True),
-    }
+    }
 
 
 def fit(bags: list[np.ndarray], good: np.ndarray, width: int = 16, steps: int = 800, rate: float = 0.01) -> QualityModel:
