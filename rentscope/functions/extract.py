@@ -117,6 +117,14 @@ def search_page(source: pd.Series) -> pd.DataFrame:
 search_page = _once(search_page)
 
 
+@F.pandas_udf(T.ArrayType(T.StringType()))
+def search_card_ids(source: pd.Series) -> pd.Series:
+    return pd.Series([P.search_card_ids(c) for c in source])
+
+
+search_card_ids = _once(search_card_ids)
+
+
 @F.pandas_udf(T.ArrayType(T.StringType()))
 def page_link_hrefs(content: pd.Series) -> pd.Series:
     return pd.Series([P.page_links(c) for c in content])

@@ -183,6 +183,12 @@ def search_page(source):
     return (cards, total)
 
 
+def search_card_ids(source):
+    """The id attribute of every listing card of a search page, null where a card has none."""
+    doc = _doc(source)
+    return [] if doc is None else [card.attrs.get(CARD_ID_ATTR) for card in doc.find_all(tag="a", cls="listing-card")]
+
+
 def search_cards(source):
     """One dict per ``a.listing-card`` of a search page, in document order."""
     doc = _doc(source)

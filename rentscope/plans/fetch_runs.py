@@ -9,9 +9,11 @@ from rentscope.functions.elements import register_page_elements
 from rentscope.operators.dedup import first_per_key, latest_per_key
 from rentscope.sources.tables import (
     FETCH_LOG,
+    PAGE_LOG,
     URL_REGISTRY,
     crawl_runs,
     finished_runs,
+    has_content,
     in_current_run,
     in_runs,
     pages,
@@ -62,8 +64,9 @@ def failing_urls(spark: SparkSession, base: str) -> DataFrame:
 
 def run_page_counts(spark: SparkSession, base: str) -> DataFrame:
     """Pages per run and handler: distinct rows, empty ones, repeats, time span."""
-    p = read_table(spark, base, "page_log").select(
-        "event_id", "run_id", "handler", "fetched_at", F.col("content").isNull().alias("no_content")
+    p = read_table(spark, base, PAGE_LOG)
+    p = p.select(
+        "event_id", "run_id", "handler", "fetched_at", (~has_content(p)).alias("no_content")
     )
     per_event = p.groupBy("run_id", "handler", "event_id").agg(
         F.count("*").alias("copies"),
@@ -111,8 +114,8 @@ def dedup_page_events(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _pages_with_content(spark: SparkSession, base: str) -> DataFrame:
-    p = read_table(spark, base, "page_log").filter(F.col("content").isNotNull())
-    return p.select("handler", "url", "event_id", "run_id", "fetched_at")
+    p = read_table(spark, base, PAGE_LOG)
+    return p.filter(has_content(p)).select("handler", "url", "event_id", "run_id", "fetched_at")
 
 
 def latest_page_per_url(spark: SparkSession, base: str) -> DataFrame:
@@ -171,10 +174,9 @@ def crawl_coverage(spark: SparkSession, base: str) -> DataFrame:
 
     A run's cutoff is its finish time (start plus three hours while it runs).  Each
     url is counted once, at the position of the first cutoff at or after its
-    registration: the sorted cutoffs of all runs form one small array, attached to
-    every url by a one-row broadcast join.  A running sum over the cutoff
-    positions (one row per run at most) then gives the registered counts, with no
-    pairing of urls and runs.
+    registration: the sorted cutoffs of all runs form one small array, a scalar
+    subquery.  A running sum over the cutoff positions (one row per run at most)
+    then gives the registered counts, with no pairing of urls and runs.
     """
     runs = crawl_runs(spark, base).select(
         "run_id",
@@ -183,18 +185,12 @@ def crawl_coverage(spark: SparkSession, base: str) -> DataFrame:
             F.col("finished_at"), F.col("started_at") + F.expr(f"INTERVAL {OPEN_RUN_HOURS} HOURS")
         ).alias("cutoff"),
     )
-    cutoffs = runs.select(
-        F.lit(1).alias("_k"), F.array_sort(F.collect_set("cutoff")).alias("cutoffs")
-    ).groupBy("_k").agg(F.first("cutoffs").alias("cutoffs"))
+    cutoffs = runs.agg(F.array_sort(F.collect_set("cutoff"))).scalar()
     first_reg = registry(spark, base).groupBy("url").agg(F.min("registered_at").alias("reg"))
-    placed = first_reg.withColumn("_k", F.lit(1)).join(F.broadcast(cutoffs), "_k")
-    pos = F.size(F.filter(F.col("cutoffs"), lambda c: c < F.col("reg"))) + 1
+    placed = first_reg.withColumn("cutoffs", cutoffs)
+    pos = F.size(F.filter("cutoffs", lambda c: c < F.col("reg"))) + 1
     hist = placed.groupBy(pos.alias("pos")).agg(F.count("*").alias("n"))
-    runs_pos = (
-        runs.withColumn("_k", F.lit(1))
-        .join(F.broadcast(cutoffs), "_k")
-        .select("run_id", "status", "cutoff", F.array_position("cutoffs", F.col("cutoff")).cast("int").alias("pos"))
-    )
+    runs_pos = runs.withColumn("pos", F.array_position(cutoffs, F.col("cutoff")).cast("int"))
     w = Window.orderBy("pos").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     positions = runs_pos.select("pos").distinct().join(hist, "pos", "full").fillna(0, ["n"])
     # One row per cutoff position: the window is as small as the run table.

@@ -8,7 +8,7 @@ own version.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rentscope import schemas as S
@@ -148,9 +148,11 @@ def quarantine_detail_urls(spark: SparkSession, base: str, out_root: str) -> Non
 def write_unique_events(spark: SparkSession, base: str, out_path: str) -> None:
     """Write one copy of each page event, partitioned by handler so readers of one
     page kind scan only its folder.  Copies are combined map-side before the
-    shuffle, so a page delivered many times crosses the network once per task."""
+    shuffle, so a page delivered many times crosses the network once per task.
+    ``has_content`` spares readers the page source where they only ask whether there is one."""
     raw = pages(spark, base)
-    distinct_events(raw).write.mode("overwrite").partitionBy("handler").parquet(out_path)
+    unique = distinct_events(raw).withColumn("has_content", F.col("content").isNotNull())
+    unique.write.mode("overwrite").partitionBy("handler").parquet(out_path)
 
 
 # ------------------------------------------------------------------ sellers
@@ -200,17 +202,22 @@ def run_collection(
     stay), and the registry builds on the newest version below ``version`` (else
     the crawler's own table), so rerunning the job gives the same tables.  A run
     short of ``min_links`` card links fails after everything is written, so the
-    metrics still record it.
+    metrics still record it.  Card links and retries are counted while the cards and
+    the worklist are written, so the report reads nothing again.
     """
     state_root(spark)
     runs = crawl_runs(spark, base)
-    current_id = runs.agg(F.max("run_id")).scalar()
+    current_id = runs.agg(F.max("run_id")).first()[0]
     current_start = runs.agg(F.max_by("started_at", "run_id")).scalar()
     finished = finished_runs(spark, base, n)
     # At most n + 1 run ids: the finished runs and the current one.
     wanted = finished.unionByName(runs.agg(F.max("run_id").alias("run_id"))).distinct()
 
-    run_cards = checkpointed(search.cards(search.search_pages(spark, base, runs=wanted)))
+    cards_seen, retries_seen = Observation("card links"), Observation("retries")
+    run_cards = search.cards(search.search_pages(spark, base, runs=wanted))
+    run_cards = checkpointed(
+        run_cards.observe(cards_seen, F.count_if(F.col("run_id") == current_id).alias("links"))
+    )
     states = checkpointed(detail_log.detail_log_states(spark, base, n))
 
     rows, bad = search.search_rows(
@@ -229,14 +236,16 @@ def run_collection(
     retries = detail_log.retry_list(states)
     registry_root = f"{out_root}/url_registry"
     known = _registry_base(spark, base, registry_root, version)
+    worklist = worklists.worklist_from(links, retries, known).observe(
+        retries_seen, F.count_if(F.col("reason") == "retry").alias("retried")
+    )
     written = {
-        "worklist": store.write_version(
-            worklists.worklist_from(links, retries, known), f"{out_root}/worklist", version
-        ),
+        "worklist": store.write_version(worklist, f"{out_root}/worklist", version),
         "url_registry": store.write_version(
             worklists.registry_after(known, links, retries, current_start), registry_root, version
         ),
     }
-    report = worklists.report_row(spark, current_id, links, retries, min_links)
+    counted = [F.lit(n).cast("bigint") for n in (current_id, cards_seen.get["links"], retries_seen.get["retried"])]
+    report = worklists.metrics_row(spark, *counted, min_links)
     worklists.append_run_metrics(report, f"{out_root}/run_metrics", by_run=True)
     return written

@@ -222,42 +222,36 @@ def ancestors_of(locs: DataFrame) -> DataFrame:
     return result.select("id", "ancestor_id", F.col("depth").cast("int").alias("depth"), "ancestor_type")
 
 
-def exact_lower_median(df: DataFrame, group: str, value: str) -> DataFrame:
-    """Exact lower median per group without gathering a group's values.
+def exact_lower_median(counts: DataFrame, group: str, value: str) -> DataFrame:
+    """Per group: ``n`` rows and the exact lower ``median`` of their known values.
 
-    Values are first counted per (group, value) — a map-side combined histogram —
-    and a running count over each group's distinct values finds the middle one.
+    ``counts`` holds the number ``n`` of rows per (group, value), so a group is as large
+    as its number of distinct values; a running count over these finds the middle one.
     """
-    hist = df.filter(F.col(value).isNotNull()).groupBy(group, value).agg(F.count("*").alias("c"))
-    w = Window.partitionBy(group).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    tot = Window.partitionBy(group)
-    h = hist.select(
-        group, value, F.sum("c").over(w).alias("cum"), F.sum("c").over(tot).alias("n")
-    )
-    # Lower median: the value at 1-based position ceil(n / 2).
-    target = F.floor((F.col("n") + 1) / 2)
-    return (
-        h.filter(F.col("cum") >= target)
-        .groupBy(group)
-        .agg(F.min(value).alias("median"))
-    )
+    known = F.when(F.col(value).isNotNull(), F.col("n"))
+    whole = Window.partitionBy(group)
+    so_far = F.sum(known).over(whole.orderBy(value).rowsBetween(Window.unboundedPreceding, 0))
+    placed = counts.select(group, value, "n", so_far.alias("so_far"), F.sum(known).over(whole).alias("known"))
+    # Lower median: the value at 1-based position ceil(known / 2).
+    reached = F.col("so_far") >= F.floor((F.col("known") + 1) / 2)
+    return placed.groupBy(group).agg(F.sum("n").alias("n"), F.min(F.when(reached, F.col(value))).alias("median"))
 
 
 def listings_per_area(spark: SparkSession, base: str) -> DataFrame:
-    """Current rental listings per county and city, with the lower median HUF rent."""
-    d = latest_documents(spark, base, ("type", "locationId", "prices")).filter(F.col("doc.type") == RENT).select(
-        "doc_id", F.col("doc.locationId").alias("loc"), first_huf_amount().alias("amount")
-    )
+    """Current rental listings per county and city, with the lower median HUF rent.
+
+    Listings are counted per location and rent before their areas are looked up, so a
+    county that holds most listings meets the join as its distinct rents.
+    """
+    d = latest_documents(spark, base, ("type", "locationId", "prices")).filter(F.col("doc.type") == RENT)
+    rents = d.groupBy(F.col("doc.locationId").alias("loc"), first_huf_amount().alias("amount")).agg(F.count("*").alias("n"))
     locs = checkpointed_locations(spark, base)
     anc = ancestors_of(locs).filter(F.col("ancestor_type").isin(*AREA_LEVELS))
     names = locs.select(F.col("id").alias("location_id"), F.col("type"), F.col("name"))
-    j = d.join(anc.select(F.col("id").alias("loc"), F.col("ancestor_id").alias("location_id")), "loc")
-    counts = j.groupBy("location_id").agg(F.count("*").alias("listings"))
-    med = exact_lower_median(j, "location_id", "amount").withColumnRenamed("median", "median_rent")
-    return (
-        counts.join(med, "location_id", "left")
-        .join(names, "location_id", "left")
-        .select("location_id", "type", "name", "listings", F.col("median_rent").cast("bigint"))
+    areas = rents.join(anc.select(F.col("id").alias("loc"), F.col("ancestor_id").alias("location_id")), "loc")
+    areas = areas.groupBy("location_id", "amount").agg(F.sum("n").alias("n"))
+    return exact_lower_median(areas, "location_id", "amount").join(names, "location_id", "left").select(
+        "location_id", "type", "name", F.col("n").alias("listings"), F.col("median").cast("bigint").alias("median_rent")
     )
 
 

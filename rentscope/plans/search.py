@@ -178,11 +178,13 @@ def card_attribute_census(spark: SparkSession, base: str) -> DataFrame:
 
 def search_rank_stats(spark: SparkSession, base: str) -> DataFrame:
     """Best and worst rank and sightings per listing and run."""
-    c = cards(search_pages(spark, base))
+    c = search_cards(search_pages(spark, base), keep=("event_id", "run_id"))
+    # The two numbers are read before repeated deliveries are dropped, so the shuffle holds no card text.
     j = F.from_json(F.col("card_json"), "id bigint, rank bigint")
     return (
-        c.select("run_id", j.alias("j"))
+        c.select("event_id", "card_no", "run_id", j.alias("j"))
         .filter(F.col("j.id").isNotNull() & F.col("j.rank").isNotNull())
+        .dropDuplicates(["event_id", "card_no"])
         .groupBy(F.col("j.id").alias("id"), "run_id")
         .agg(
             F.min("j.rank").alias("best_rank"),

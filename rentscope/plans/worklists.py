@@ -83,8 +83,13 @@ def report_row(
 ) -> DataFrame:
     """The run metrics row: counts of card links (repeats kept) and retries.
     The counts are scalar subqueries of the same plan; nothing is collected."""
-    n_links = links.agg(F.count("*")).scalar()
-    retried = retries.agg(F.count("*")).scalar()
+    return metrics_row(spark, run_id, links.agg(F.count("*")).scalar(), retries.agg(F.count("*")).scalar(), min_links)
+
+
+def metrics_row(
+    spark: SparkSession, run_id: Column, n_links: Column, retried: Column, min_links: int = MIN_LINKS
+) -> DataFrame:
+    """The run metrics row from counts that are already known."""
     return spark.range(1).select(
         run_id.alias("run_id"),
         F.current_date().alias("report_date"),

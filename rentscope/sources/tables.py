@@ -63,6 +63,12 @@ def pages(
     return df.select(*cols)
 
 
+def has_content(page_log: DataFrame) -> Column:
+    """Whether a page was saved.  A page log written by ``write_unique_events`` says so in
+    a column of its own; only for others must the page source be read."""
+    return F.col("has_content") if "has_content" in page_log.columns else F.col("content").isNotNull()
+
+
 def crawl_runs(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, CRAWL_RUNS)
 
@@ -83,13 +89,6 @@ def finished_runs(spark: SparkSession, base: str, n: int = 1) -> DataFrame:
     )
 
 
-def current_run_id(spark: SparkSession, base: str) -> Column:
-    """Scalar subquery: the largest run id, whatever its status."""
-    runs = crawl_runs(spark, base)
-    runs.createOrReplaceTempView("_rentscope_runs_for_current")
-    return F.expr("(select max(run_id) from _rentscope_runs_for_current)")
-
-
 def in_runs(df: DataFrame, runs: DataFrame) -> DataFrame:
     """Keep rows whose run_id is one of ``runs``.
 
