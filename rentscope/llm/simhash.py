@@ -35,6 +35,7 @@ from rentscope.llm import text as T
 
 SEED = 42
 BITS = 64
+BLOCK = 1 << 14  # hashes whose bits are laid out at a time
 
 
 def _shingle_hashes(text: str | None, size: int) -> list[bytes]:
@@ -49,15 +50,22 @@ def _shingle_hashes(text: str | None, size: int) -> list[bytes]:
 
 
 def fingerprints_of(texts: list[str | None], size: int) -> np.ndarray:
-    hashes = [_shingle_hashes(t, size) for t in texts]
-    counts = np.array([len(h) for h in hashes])
+    """The fingerprint of each text.  Bits take far more room than the hashes that hold them, so
+    they are counted block by block; a text of any length needs no more than its hashes."""
+    hashes = [b"".join(_shingle_hashes(t, size)) for t in texts]
+    counts = np.array([len(h) // 8 for h in hashes])
     out = np.zeros(len(texts), np.uint64)
     some = np.flatnonzero(counts)
     if len(some):
-        flat = np.frombuffer(b"".join(b"".join(h) for h in hashes), np.uint8).reshape(-1, 8)
+        flat = np.frombuffer(b"".join(hashes), np.uint8).reshape(-1, 8)
         starts = np.concatenate([[0], np.cumsum(counts[some])[:-1]])
-        ones = np.add.reduceat(np.unpackbits(flat, axis=1), starts, axis=0, dtype=np.int64)
-        out[some] = np.packbits(2 * ones > counts[some, None], axis=1).view(">u8")[:, 0]
+        ones = np.zeros((len(some), BITS), np.int32)
+        for at in range(0, len(flat), BLOCK):
+            block = np.unpackbits(flat[at : at + BLOCK], axis=1)
+            first, last = np.searchsorted(starts, at, side="right") - 1, np.searchsorted(starts, at + len(block))
+            edges = np.maximum(starts[first:last] - at, 0)
+            ones[first:last] += np.add.reduceat(block, edges, axis=0, dtype=np.int32)
+        out[some] = np.packbits(ones > counts[some, None] // 2, axis=1).view(">u8")[:, 0]
     return out
 
 

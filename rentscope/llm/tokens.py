@@ -1,9 +1,9 @@
 """Token ids of whole texts, from a word-end BPE tokenizer file, inside Arrow tasks.
 
 Byte-pair merges never cross the pieces that the tokenizer's own split pattern makes,
-so a piece has the same ids wherever it stands.  Each Python worker keeps the ids of
-the words and pieces it has met; the library encodes only new ones, many at a time.  Texts
-outside the plain alphabet below go to the library whole.
+so a piece has the same ids wherever it stands.  A task keeps the ids of the words and
+pieces it has met; the library encodes only new ones, many at a time.  Texts outside
+the plain alphabet below go to the library whole.
 """
 
 from __future__ import annotations
@@ -99,10 +99,14 @@ class Encoder:
         bounds = ends[np.concatenate([[0], np.cumsum(pc.list_value_length(lists).to_numpy())])].tolist()
         return [laid[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
 
+    def forget(self) -> None:
+        """Give back the memory of all words met so far."""
+        self.words.clear()
+        self.known.clear()
+
     def _learn(self, words: list[str]) -> None:
         if len(self.words) > self.most:
-            self.words.clear()
-            self.known.clear()
+            self.forget()
         runs = {word: _PIECES(word) for word in words if word not in self.words}
         pieces = list(set().union(*runs.values()).difference(self.known))
         if pieces:
@@ -121,11 +125,15 @@ class Encoder:
 def encoded(
     batches: Iterator[pa.RecordBatch], path: str, end: int = END_OF_TEXT, literal: bool = False
 ) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
-    """Chunks of the batches with the ids of each row's ``text`` (null: empty), closed by ``end``."""
+    """Chunks of the batches with the ids of each row's ``text`` (null: empty), closed by ``end``.
+
+    The words met are forgotten at the end: Spark keeps a worker for later tasks, which may need the memory.
+    """
     encoder, closing = Encoder.of(path, literal), np.array([end], "<u4").tobytes()
     for batch in batches:
         for part in T.chunks(batch, "text"):
             yield part, [ids + closing for ids in encoder.encode(part.column("text").to_pylist())]
+    encoder.forget()
 
 
 def tokenizer_file(path: str | None, name: str = "word_bpe_49k.json") -> str:
